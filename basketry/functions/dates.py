@@ -35,7 +35,7 @@ def parse_date_text(text: Column | str, layout: str = MONTH_FIRST) -> Column:
     """
     t = F.trim(_col(text))
     shape = _SHAPES.get(layout)
-    parsed = F.try_to_date(t, F.lit(layout))
+    parsed = F.try_to_date(t, layout)
     if shape is None:
         return parsed
     return F.when(t.rlike(shape), parsed)
