@@ -130,7 +130,7 @@ def purchase_history_scd2(lines: DataFrame, layout: str = MONTH_FIRST) -> DataFr
         eq = F.col(c).eqNullSafe(F.lag(c).over(by_day))
         same = eq if same is None else same & eq
     first = F.lag("valid_from").over(by_day).isNull()
-    opened = versions.where(first | ~same)
+    opened = versions.withColumn("_opens", first | ~same).where(F.col("_opens")).drop("_opens")
     return opened.select(
         "customer_id",
         "valid_from",
