@@ -24,7 +24,7 @@ from basketry.schemas import RAW_COLUMNS
 
 
 def _snake(name: str) -> str:
-    name = name.lstrip("﻿").strip()
+    name = name.lstrip("\ufeff").strip()
     name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name)
     name = re.sub(r"[^0-9A-Za-z]+", "_", name)
     return name.strip("_").lower()
