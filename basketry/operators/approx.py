@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from basketry.functions import product_category
 
 
-def approx_distinct_customers_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per landing day; each
-    sketch is a few KB whatever the data size."""
+def approx_distinct_customers_per_day(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per landing day.
+
+    Each day keeps an Apache DataSketches HLL sketch (at most 2^lg_config_k
+    small registers, about 16 KB at the default; relative error about 0.8%).
+    Small days stay in the sketch's exact list mode, so a day with a handful
+    of buyers is counted exactly.  Sketches merge partially before the
+    shuffle, so a busy day costs no more than a quiet one.
+    """
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_config_k)
     return lines.groupBy("run_date").agg(
-        F.approx_count_distinct("customer_id", rsd=rsd).cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate")
     )
 
 

@@ -63,70 +63,106 @@ def _normalise_name(name: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(unquote(F.trim(name)))), "[ _]", "")
 
 
-def _equals(name: str):
-    return lambda x: x == F.lit(name)
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: field count, the position of each raw column and
-    a rejection reason (NULL for a usable header)."""
+    """One row per file: field count, the 1-based position of each raw
+    column (NULL when absent) and a rejection reason (NULL for a usable
+    header).
+
+    Header fields are exploded with their positions, normalised, and folded
+    back per file in one aggregate, so every step is a plain codegen'd
+    expression.
+    """
     header = F.regexp_replace(strip_line_end(F.col("line")), "^\\ufeff", "")
-    names = F.transform(split_fields(header), _normalise_name)
-    heads = lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
-    cols = [F.col("file_path"), F.size("names").alias("n_fields")]
-    problems = []
-    for column, name in HEADER_NAMES.items():
-        hits = F.size(F.filter("names", _equals(name)))
-        cols.append(F.array_position("names", name).cast("int").alias(f"pos_{column}"))
-        problems.append(F.when(hits == 0, F.lit(f"missing {column}")).when(hits > 1, F.lit(f"repeated {column}")))
-    cols.append(F.concat_ws("; ", *problems).alias("header_problem"))
-    return heads.select(*cols).withColumn(
-        "header_problem", F.when(F.col("header_problem") == "", F.lit(None)).otherwise(F.col("header_problem"))
+    fields = lines.where(F.col("line_no") == 1).select(
+        "file_path", F.posexplode(split_fields(header)).alias("_pos", "_raw")
+    )
+    named = fields.select("file_path", (F.col("_pos") + 1).alias("_pos"), _normalise_name(F.col("_raw")).alias("_name"))
+    per_file = named.groupBy("file_path").agg(
+        F.count(F.lit(1)).cast("int").alias("n_fields"),
+        *[F.min(F.when(F.col("_name") == n, F.col("_pos"))).cast("int").alias(f"pos_{c}") for c, n in HEADER_NAMES.items()],
+        *[F.count_if(F.col("_name") == n).alias(f"_hits_{c}") for c, n in HEADER_NAMES.items()],
+    )
+    problems = [
+        F.when(F.col(f"_hits_{c}") == 0, F.lit(f"missing {c}")).when(F.col(f"_hits_{c}") > 1, F.lit(f"repeated {c}"))
+        for c in HEADER_NAMES
+    ]
+    problem = F.concat_ws("; ", *problems)
+    return per_file.select(
+        "file_path",
+        "n_fields",
+        *[f"pos_{c}" for c in HEADER_NAMES],
+        F.when(problem == "", F.lit(None).cast("string")).otherwise(problem).alias("header_problem"),
     )
 
 
+def _field_at(position: Column) -> Column:
+    """The field at a 1-based header position; NULL when the line is too
+    short or the header lacks the column."""
+    return F.when(position > 0, F.try_element_at(F.col("_fields"), position))
+
+
 def parse_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``csv_lines`` (file_path, line_no, line) into (accepted,
     quarantined).
 
     accepted: file_path, line_no and the eight typed raw columns.
     quarantined: file_path, line_no, line and reason.
+
+    Each step is its own projection (fields split once, each value pulled
+    once, then checked), which keeps the generated code small.
     """
     headers = file_headers(lines)
     data = (
         lines.where(F.col("line_no") > 1)
-        .withColumn("_text", strip_line_end(F.col("line")))
+        .select("file_path", "line_no", "line", strip_line_end(F.col("line")).alias("_text"))
         .where(~F.col("_text").rlike(r"^\s*$"))
-        .withColumn("_fields", split_fields(F.col("_text")))
+        .select("file_path", "line_no", "line", split_fields(F.col("_text")).alias("_fields"))
     )
     joined = data.join(headers, "file_path", "left")
-    raw = {c: unquote(F.element_at("_fields", F.col(f"pos_{c}"))) for c in HEADER_NAMES}
-    raw = {c: F.when(v == "", F.lit(None)).otherwise(v) for c, v in raw.items()}
-    bad_numbers = []
+    values = joined.select(
+        "file_path",
+        "line_no",
+        "line",
+        "n_fields",
+        "header_problem",
+        F.size("_fields").alias("_count"),
+        *[
+            F.nullif(unquote(_field_at(F.col(f"pos_{c}"))), F.lit("")).alias(f"_v_{c}")
+            for c in HEADER_NAMES
+        ],
+    )
+    checks = []
+    typed = []
     for c in WHOLE_COLUMNS:
-        t = F.trim(raw[c])
-        bad_numbers.append(raw[c].isNotNull() & (~t.rlike(_WHOLE) | t.try_cast("bigint").isNull()))
+        t = F.trim(F.col(f"_v_{c}"))
+        typed.append(F.when(t.rlike(_WHOLE), t.try_cast("bigint")).alias(f"_t_{c}"))
     for c in DECIMAL_COLUMNS:
-        t = F.trim(raw[c])
-        bad_numbers.append(raw[c].isNotNull() & (~t.rlike(_DECIMAL) | t.try_cast("decimal(38,2)").isNull()))
-    any_bad = bad_numbers[0]
-    for b in bad_numbers[1:]:
+        t = F.trim(F.col(f"_v_{c}"))
+        typed.append(F.when(t.rlike(_DECIMAL), t.try_cast("decimal(38,2)")).alias(f"_t_{c}"))
+    parsed = values.select("*", *typed)
+    for c in (*WHOLE_COLUMNS, *DECIMAL_COLUMNS):
+        checks.append(F.col(f"_v_{c}").isNotNull() & F.col(f"_t_{c}").isNull())
+    any_bad = checks[0]
+    for b in checks[1:]:
         any_bad = any_bad | b
     reason = (
         F.when(F.col("n_fields").isNull(), F.lit("no header"))
         .when(F.col("header_problem").isNotNull(), F.concat(F.lit("bad header: "), F.col("header_problem")))
-        .when(F.size("_fields") != F.col("n_fields"), F.lit("field count"))
+        .when(F.col("_count") != F.col("n_fields"), F.lit("field count"))
         .when(any_bad, F.lit("bad number"))
     )
-    tagged = joined.withColumn("reason", reason)
+    tagged = parsed.withColumn("reason", reason)
     accepted = tagged.where(F.col("reason").isNull()).select(
         "file_path",
         "line_no",
-        *[F.trim(raw[c]).cast("bigint").alias(c) for c in ("customer_id", "product_id")],
-        raw["purchase_date"].alias("purchase_date"),
-        F.trim(raw["quantity"]).cast("bigint").alias("quantity"),
-        *[F.trim(raw[c]).cast("decimal(38,2)").alias(c) for c in ("product_price", "total_price", "rating")],
-        raw["review"].alias("review"),
+        F.col("_t_customer_id").alias("customer_id"),
+        F.col("_t_product_id").alias("product_id"),
+        F.col("_v_purchase_date").alias("purchase_date"),
+        F.col("_t_quantity").alias("quantity"),
+        F.col("_t_product_price").alias("product_price"),
+        F.col("_t_total_price").alias("total_price"),
+        F.col("_t_rating").alias("rating"),
+        F.col("_v_review").alias("review"),
     )
     bad_lines = tagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
     bad_headers = (

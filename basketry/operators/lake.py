@@ -21,8 +21,13 @@ def enrich_export(export: DataFrame) -> DataFrame:
 
 
 def revenue_per_category(enriched: DataFrame) -> DataFrame:
-    """Sum of total_price per category; NULL when every value is NULL."""
-    return enriched.groupBy("product_category").agg(F.sum("total_price").cast("double").alias("total_revenue"))
+    """Sum of total_price per category; NULL when every value is NULL.
+
+    The doubles are summed as exact decimals and rounded once, so the result
+    does not depend on the order in which partitions are added up.
+    """
+    exact = F.col("total_price").cast("decimal(38,10)")
+    return enriched.groupBy("product_category").agg(F.sum(exact).cast("double").alias("total_revenue"))
 
 
 def orders_per_category(enriched: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def rating_stats(df: DataFrame, column: str = "rating") -> DataFrame:
     c = F.col(column).cast("double")
     one_row = df.agg(
         F.count(c).cast("double").alias("count"),
-        F.avg(c).alias("mean"),
+        F.try_divide(F.sum(F.col(column).cast("decimal(38,10)")).cast("double"), F.count(c).cast("double")).alias("mean"),
         F.stddev_samp(c).alias("stddev"),
         F.min(c).alias("min"),
         F.max(c).alias("max"),

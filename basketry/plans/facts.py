@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import reports
+from basketry.operators import reports, similarity
 from basketry.sources.tables import purchase_facts
 
 
@@ -179,3 +179,8 @@ FROM t GROUP BY 1
 def review_sentiment_normalised(spark: SparkSession, folder: str) -> DataFrame:
     """Review sentiment per stored category after Unicode folding."""
     return reports.review_sentiment_normalised(purchase_facts(spark, folder))
+
+
+def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of long distinct reviews whose word content almost coincides."""
+    return similarity.near_duplicate_reviews(purchase_facts(spark, folder))

@@ -17,7 +17,7 @@ from basketry.plans.loads import latest_run_date
 from basketry.schemas import FACT_SCHEMA, RAW_COLUMNS
 from basketry.session import new_work_dir
 from basketry.sources import csv_files
-from basketry.sources.tables import csv_lines, lake_export, purchase_facts, purchase_lines
+from basketry.sources.tables import csv_lines, ensure_parallel, lake_export, purchase_facts, purchase_lines
 
 
 def export_csv_single_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ FROM lake_export
 def csv_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Parse newly landed CSV text into typed raw rows; rejected files and
     lines go to a quarantine, accepted rows are landed by run_date."""
-    text = csv_lines(spark, folder)
+    text = ensure_parallel(csv_lines(spark, folder))
     accepted, quarantined = csv_text.parse_landed_csv(text)
     root = new_work_dir(spark, "csv-landing")
     quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")

@@ -25,7 +25,7 @@ def revenue_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REVENUE_PER_CATEGORY_SQL = f"""
-SELECT {_CATEGORY} AS product_category, CAST(sum(total_price) AS DOUBLE) AS total_revenue
+SELECT {_CATEGORY} AS product_category, CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue
 FROM lake_export GROUP BY 1
 """
 
@@ -48,7 +48,8 @@ def rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 RATING_STATS_SQL = """
 WITH s AS (
-  SELECT CAST(count(rating) AS DOUBLE) AS c, avg(rating) AS m, stddev_samp(rating) AS sd,
+  SELECT CAST(count(rating) AS DOUBLE) AS c,
+         CAST(sum(CAST(rating AS DECIMAL(38,10))) AS DOUBLE) / count(rating) AS m, stddev_samp(rating) AS sd,
          CAST(min(rating) AS DOUBLE) AS lo, CAST(max(rating) AS DOUBLE) AS hi
   FROM lake_export
 )

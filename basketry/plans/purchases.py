@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.categories import category_case_sql
-from basketry.operators import analytics, approx, cleaning
+from basketry.operators import analytics, approx, cleaning, models
 from basketry.sources.tables import purchase_lines
 
 _CATEGORY = category_case_sql("product_id")
@@ -315,3 +315,13 @@ FROM purchases GROUP BY 1, 2
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate rating quartiles per category."""
     return approx.approx_rating_quantiles(_purchases(spark, folder))
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments by recency, frequency, spend and category mix."""
+    return models.customer_segments(_purchases(spark, folder))
+
+
+def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next four weeks' revenue per category from a linear trend."""
+    return models.category_sales_forecast(_purchases(spark, folder))

@@ -111,3 +111,24 @@ def load_daily_partition(spark: SparkSession, root: str, run_date: str) -> DataF
 def day_first_text(column: str = "purchase_date") -> F.Column:
     """A date as ``dd-MM-yyyy`` text; NULL stays NULL."""
     return F.date_format(F.col(column), "dd-MM-yyyy")
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A landed raw CSV with any of the known header spellings
+    ('CustomerID', 'customer_id', 'CUSTOMER_ID', ...), typed as raw rows.
+
+    Columns are matched by normalised header name, never by position, and
+    read as text first so a reordered header cannot shift values.
+    """
+    from basketry.operators.cleaning import normalize_headers
+
+    text = normalize_headers(spark.read.options(**READ_OPTIONS).csv(path))
+    missing = [c for c in RAW_COLUMNS if c not in text.columns]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return text.select(
+        *[
+            (F.trim(F.col(f.name)) if not isinstance(f.dataType, T.StringType) else F.col(f.name)).cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMA.fields
+        ]
+    )
