@@ -27,18 +27,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date_text(text: Column | str, layout: str = MONTH_FIRST) -> Column:
+def parse_date_text(text: Column | str, layout: str = MONTH_FIRST, on_error: str = "null") -> Column:
     """Date named by ``text`` in ``layout``; NULL for any other text.
 
     The shape check keeps the parser from accepting one-digit fields or long
     years; ``try_to_date`` rejects days that do not exist (02-30-2022).
+    With ``on_error="raise"`` non-blank text that is not a valid date fails
+    the query instead (blank text still gives NULL).
     """
     t = F.trim(_col(text))
     shape = _SHAPES.get(layout)
     parsed = F.try_to_date(t, layout)
-    if shape is None:
-        return parsed
-    return F.when(t.rlike(shape), parsed)
+    if shape is not None:
+        parsed = F.when(t.rlike(shape), parsed)
+    if on_error == "raise":
+        message = F.concat(F.lit(f"not a {layout} date: "), _col(text))
+        return F.when(is_blank(text), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(message).cast("date")
+        )
+    if on_error != "null":
+        raise ValueError("on_error must be 'null' or 'raise'")
+    return parsed
 
 
 def is_blank(text: Column | str) -> Column:

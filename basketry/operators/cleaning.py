@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import (
     DAY_FIRST,
+    ISO_DATE,
     MONTH_FIRST,
     date_problem,
     is_blank,
@@ -98,22 +99,23 @@ def add_audit_timestamp(df: DataFrame, as_of=None, column: str = "updated_at") -
     return df.withColumn(column, value)
 
 
-def parse_date_month_first(df: DataFrame, column: str = "purchase_date") -> DataFrame:
+def parse_date_month_first(df: DataFrame, column: str = "purchase_date", on_error: str = "null") -> DataFrame:
     """Replace month-first date text (``MM-dd-yyyy``) by a date; invalid text
     becomes NULL."""
-    return df.withColumn(column, parse_date_text(column, MONTH_FIRST))
+    return df.withColumn(column, parse_date_text(column, MONTH_FIRST, on_error))
 
 
-def parse_date_day_first(df: DataFrame, column: str = "purchase_date") -> DataFrame:
+def parse_date_day_first(df: DataFrame, column: str = "purchase_date", on_error: str = "null") -> DataFrame:
     """Replace day-first date text (``dd-MM-yyyy``) by a date; invalid text
     becomes NULL."""
-    return df.withColumn(column, parse_date_text(column, DAY_FIRST))
+    return df.withColumn(column, parse_date_text(column, DAY_FIRST, on_error))
 
 
-def cast_to_date(df: DataFrame, column: str = "purchase_date") -> DataFrame:
-    """Cast date text with no format (ISO ``yyyy-MM-dd`` after trimming);
-    anything else becomes NULL instead of failing the query."""
-    return df.withColumn(column, F.col(column).try_cast("date"))
+def cast_to_date(df: DataFrame, column: str = "purchase_date", on_error: str = "null") -> DataFrame:
+    """Read date text with no explicit format: plain ISO ``yyyy-MM-dd``
+    after trimming.  Anything else becomes NULL (or fails the query with
+    ``on_error="raise"``)."""
+    return df.withColumn(column, parse_date_text(column, ISO_DATE, on_error))
 
 
 def with_purchase_day(df: DataFrame, text_column: str = "purchase_date", out: str = "purchase_day",

@@ -37,14 +37,21 @@ def merge_upsert(
     keys: Sequence[str] = ("customer_id",),
     columns: Sequence[str] = tuple(FACT_COLUMNS),
     null_safe: Sequence[str] = (),
+    check_unique: bool = False,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys``.
 
-    ``source`` must hold at most one row per key.  Keys in ``null_safe``
+    ``source`` must hold at most one row per key; ``check_unique=True``
+    verifies that first (one aggregate over the source) and raises on a
+    repeated key.  Keys in ``null_safe``
     match NULL to NULL; other NULL keys never match (so such target rows are
     kept and such source rows inserted).  Repeated target keys stay repeated,
     each taking the source's values.
     """
+    if check_unique:
+        repeated = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise ValueError(f"merge source repeats key {tuple(repeated[0])[:-1]}")
     src = source.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit"))
     tgt = target.select(*columns, F.lit(True).alias("_t_hit"))
     joined = tgt.join(src, _match_condition(tgt, src, keys, null_safe), "full_outer")

@@ -191,3 +191,8 @@ def review_sentiment_normalised(facts: DataFrame, positive: str = POSITIVE_WORD,
         F.count_if(F.col("folded").contains(positive)).alias("positive"),
         F.count_if(F.col("folded").contains(negative)).alias("negative"),
     )
+
+
+# The names these reports carry in the daily load's task list.
+product_sales_per_date = sales_per_product_date
+avg_ratings_per_product = rolling_avg_rating

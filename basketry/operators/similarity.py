@@ -19,30 +19,29 @@ texts is made.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _NOT_WORD = r"[^\p{L}\p{Nd}]+"
 
 
-def shingle_sets(texts: DataFrame, column: str, size: int = 3) -> DataFrame:
-    """text, its distinct word ``size``-shingles (array) and their count.
+def doc_shingles(texts: DataFrame, column: str, size: int = 3) -> DataFrame:
+    """Distinct (text, shingle) rows: every run of ``size`` consecutive
+    words of each text, words being maximal runs of letters or digits,
+    lower-cased.  Texts with fewer than ``size`` words give no rows.
 
-    Words are maximal runs of letters or digits, lower-cased.  Texts with
-    fewer than ``size`` words have no shingles and are left out.
+    Words are exploded with their positions and joined into shingles with
+    ``lead`` over a per-text window, which the text's length bounds.
     """
-    words = F.filter(F.split(F.lower(F.col("text")), _NOT_WORD), lambda w: w != F.lit(""))
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size(words) - size),
-        lambda i: F.array_join(F.slice(words, i + 1, size), " "),
-    )
-    shingles = F.when(F.size(words) >= size, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
-    return (
+    words = (
         texts.select(F.col(column).alias("text"))
-        .select("text", shingles.alias("shingles"))
-        .withColumn("n", F.size("shingles"))
-        .where(F.col("n") > 0)
+        .select("text", F.posexplode(F.split(F.lower(F.col("text")), _NOT_WORD)).alias("pos", "word"))
+        .where(F.col("word") != "")
     )
+    order = Window.partitionBy("text").orderBy("pos")
+    following = [F.lead("word", k).over(order) for k in range(1, size)]
+    grams = words.select("text", F.concat_ws(" ", F.col("word"), *following).alias("shingle"), following[-1].alias("_last"))
+    return grams.where(F.col("_last").isNotNull()).select("text", "shingle").distinct()
 
 
 def _prefix_length(n: Column, threshold: float) -> Column:
@@ -52,40 +51,35 @@ def _prefix_length(n: Column, threshold: float) -> Column:
 def near_duplicate_pairs(texts: DataFrame, column: str, threshold: float = 0.9, size: int = 3) -> DataFrame:
     """Unordered pairs of distinct texts (text_a < text_b) whose shingle
     sets have Jaccard similarity >= ``threshold``, with the similarity."""
-    docs = shingle_sets(texts.select(column).where(F.col(column).isNotNull()).distinct(), column, size)
-    doc_shingles = docs.select("text", "n", F.explode("shingles").alias("shingle"))
-    frequency = doc_shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
-    ranked = doc_shingles.join(frequency, "shingle")
-    prefixes = ranked.groupBy("text", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("ordered")
-    ).select(
-        "text",
-        "n",
-        F.explode(F.slice("ordered", 1, _prefix_length(F.col("n"), threshold))).alias("p"),
-    ).select("text", "n", F.col("p.shingle").alias("token"))
-    left = prefixes.select(F.col("token"), F.col("text").alias("text_a"), F.col("n").alias("n_a"))
-    right = prefixes.select(F.col("token"), F.col("text").alias("text_b"), F.col("n").alias("n_b"))
+    shingles = doc_shingles(texts.select(column).where(F.col(column).isNotNull()).distinct(), column, size)
+    frequency = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
+    counted = shingles.select(
+        "text", "shingle", F.count(F.lit(1)).over(Window.partitionBy("text")).alias("n")
+    ).join(frequency, "shingle")
+    rarest_first = Window.partitionBy("text").orderBy("df", "shingle")
+    prefixes = counted.withColumn("_rank", F.row_number().over(rarest_first)).where(
+        F.col("_rank") <= _prefix_length(F.col("n"), threshold)
+    )
+    left = prefixes.select("shingle", F.col("text").alias("text_a"), F.col("n").alias("n_a"))
+    right = prefixes.select("shingle", F.col("text").alias("text_b"), F.col("n").alias("n_b"))
     candidates = (
-        left.join(right, "token")
+        left.join(right, "shingle")
         .where(
             (F.col("text_a") < F.col("text_b"))
             & (F.col("n_b") >= F.lit(threshold) * F.col("n_a"))
             & (F.col("n_a") >= F.lit(threshold) * F.col("n_b"))
         )
-        .select("text_a", "text_b")
+        .select("text_a", "text_b", "n_a", "n_b")
         .distinct()
     )
-    sets_a = docs.select(F.col("text").alias("text_a"), F.col("shingles").alias("s_a"))
-    sets_b = docs.select(F.col("text").alias("text_b"), F.col("shingles").alias("s_b"))
-    scored = candidates.join(sets_a, "text_a").join(sets_b, "text_b").select(
-        "text_a",
-        "text_b",
-        (
-            F.size(F.array_intersect("s_a", "s_b")).cast("double")
-            / F.size(F.array_union("s_a", "s_b")).cast("double")
-        ).alias("similarity"),
+    sets = shingles.groupBy("text").agg(F.collect_set("shingle").alias("s"))
+    sets_a = sets.select(F.col("text").alias("text_a"), F.col("s").alias("s_a"))
+    sets_b = sets.select(F.col("text").alias("text_b"), F.col("s").alias("s_b"))
+    scored = candidates.join(sets_a, "text_a").join(sets_b, "text_b").withColumn(
+        "_common", F.size(F.array_intersect("s_a", "s_b"))
     )
-    return scored.where(F.col("similarity") >= F.lit(threshold))
+    similarity = F.col("_common").cast("double") / (F.col("n_a") + F.col("n_b") - F.col("_common")).cast("double")
+    return scored.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
 
 
 def near_duplicate_reviews(facts: DataFrame, min_length: int = 200, threshold: float = 0.9) -> DataFrame:

@@ -36,10 +36,8 @@ EXPORT_CSV_SINGLE_FILE_SQL = "SELECT * FROM purchase_facts"
 def export_facts_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the fact table to the lake's raw CSV form, dates as dd-MM-yyyy
     text; written in parallel, one file per task."""
-    facts = purchase_facts(spark, folder)
-    raw = facts.withColumn("purchase_date", csv_files.day_first_text("purchase_date"))
     path = new_work_dir(spark, "lake-raw")
-    csv_files.csv_sink_overwrite(raw, path, num_files=None)
+    csv_files.export_table_to_raw(purchase_facts(spark, folder), path)
     return csv_files.csv_scan(spark, path, _raw_export_schema())
 
 

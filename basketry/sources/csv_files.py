@@ -132,3 +132,9 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
             for f in RAW_SCHEMA.fields
         ]
     )
+
+
+def export_table_to_raw(df: DataFrame, path: str, date_column: str = "purchase_date") -> None:
+    """Copy a fact-shaped table to the lake's raw form: headed CSV files
+    written in parallel, the date as ``dd-MM-yyyy`` text."""
+    csv_sink_overwrite(df.withColumn(date_column, day_first_text(date_column)), path, num_files=None)
