@@ -22,26 +22,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.ranking import rank_rows
+
 _NOT_WORD = r"[^\p{L}\p{Nd}]+"
 
 
-def doc_shingles(texts: DataFrame, column: str, size: int = 3) -> DataFrame:
-    """Distinct (text, shingle) rows: every run of ``size`` consecutive
-    words of each text, words being maximal runs of letters or digits,
-    lower-cased.  Texts with fewer than ``size`` words give no rows.
+def doc_shingles(texts: DataFrame, size: int = 3) -> DataFrame:
+    """Distinct (tid, shingle) rows from (tid, text): every run of ``size``
+    consecutive words of each text, words being maximal runs of letters or
+    digits, lower-cased.  Texts with fewer than ``size`` words give no rows.
 
     Words are exploded with their positions and joined into shingles with
     ``lead`` over a per-text window, which the text's length bounds.
     """
-    words = (
-        texts.select(F.col(column).alias("text"))
-        .select("text", F.posexplode(F.split(F.lower(F.col("text")), _NOT_WORD)).alias("pos", "word"))
-        .where(F.col("word") != "")
-    )
-    order = Window.partitionBy("text").orderBy("pos")
+    words = texts.select(
+        "tid", F.posexplode(F.split(F.lower(F.col("text")), _NOT_WORD)).alias("pos", "word")
+    ).where(F.col("word") != "")
+    order = Window.partitionBy("tid").orderBy("pos")
     following = [F.lead("word", k).over(order) for k in range(1, size)]
-    grams = words.select("text", F.concat_ws(" ", F.col("word"), *following).alias("shingle"), following[-1].alias("_last"))
-    return grams.where(F.col("_last").isNotNull()).select("text", "shingle").distinct()
+    grams = words.select("tid", F.concat_ws(" ", F.col("word"), *following).alias("shingle"), following[-1].alias("_last"))
+    return grams.where(F.col("_last").isNotNull()).select("tid", "shingle").distinct()
 
 
 def _prefix_length(n: Column, threshold: float) -> Column:
@@ -50,36 +50,44 @@ def _prefix_length(n: Column, threshold: float) -> Column:
 
 def near_duplicate_pairs(texts: DataFrame, column: str, threshold: float = 0.9, size: int = 3) -> DataFrame:
     """Unordered pairs of distinct texts (text_a < text_b) whose shingle
-    sets have Jaccard similarity >= ``threshold``, with the similarity."""
-    shingles = doc_shingles(texts.select(column).where(F.col(column).isNotNull()).distinct(), column, size)
+    sets have Jaccard similarity >= ``threshold``, with the similarity.
+
+    Texts get dense integer ids (in text order) first, so the windows and
+    joins below are keyed by small integers rather than long strings; the
+    ids and the shingles are checkpointed once and reused by every step.
+    """
+    distinct = texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct()
+    ids = rank_rows(distinct, [F.col("text").asc()], rank_col="tid")
+    shingles = doc_shingles(ids, size).checkpoint(eager=True)
     frequency = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
-    counted = shingles.select(
-        "text", "shingle", F.count(F.lit(1)).over(Window.partitionBy("text")).alias("n")
-    ).join(frequency, "shingle")
-    rarest_first = Window.partitionBy("text").orderBy("df", "shingle")
+    sizes = shingles.groupBy("tid").agg(F.count(F.lit(1)).alias("n"))
+    counted = shingles.join(frequency, "shingle").join(sizes, "tid")
+    rarest_first = Window.partitionBy("tid").orderBy("df", "shingle")
     prefixes = counted.withColumn("_rank", F.row_number().over(rarest_first)).where(
         F.col("_rank") <= _prefix_length(F.col("n"), threshold)
     )
-    left = prefixes.select("shingle", F.col("text").alias("text_a"), F.col("n").alias("n_a"))
-    right = prefixes.select("shingle", F.col("text").alias("text_b"), F.col("n").alias("n_b"))
+    left = prefixes.select("shingle", F.col("tid").alias("a"), F.col("n").alias("n_a"))
+    right = prefixes.select("shingle", F.col("tid").alias("b"), F.col("n").alias("n_b"))
     candidates = (
         left.join(right, "shingle")
         .where(
-            (F.col("text_a") < F.col("text_b"))
+            (F.col("a") < F.col("b"))
             & (F.col("n_b") >= F.lit(threshold) * F.col("n_a"))
             & (F.col("n_a") >= F.lit(threshold) * F.col("n_b"))
         )
-        .select("text_a", "text_b", "n_a", "n_b")
+        .select("a", "b", "n_a", "n_b")
         .distinct()
     )
-    sets = shingles.groupBy("text").agg(F.collect_set("shingle").alias("s"))
-    sets_a = sets.select(F.col("text").alias("text_a"), F.col("s").alias("s_a"))
-    sets_b = sets.select(F.col("text").alias("text_b"), F.col("s").alias("s_b"))
-    scored = candidates.join(sets_a, "text_a").join(sets_b, "text_b").withColumn(
-        "_common", F.size(F.array_intersect("s_a", "s_b"))
+    # Exact overlap: the shingles of a that b also has.
+    pair_shingles = candidates.join(shingles.withColumnRenamed("tid", "a"), "a").join(
+        shingles.withColumnRenamed("tid", "b"), ["b", "shingle"], "left_semi"
     )
+    common = pair_shingles.groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("_common"))
     similarity = F.col("_common").cast("double") / (F.col("n_a") + F.col("n_b") - F.col("_common")).cast("double")
-    return scored.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
+    close = common.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
+    text_a = ids.select(F.col("tid").alias("a"), F.col("text").alias("text_a"))
+    text_b = ids.select(F.col("tid").alias("b"), F.col("text").alias("text_b"))
+    return close.join(text_a, "a").join(text_b, "b").select("text_a", "text_b", "similarity")
 
 
 def near_duplicate_reviews(facts: DataFrame, min_length: int = 200, threshold: float = 0.9) -> DataFrame:

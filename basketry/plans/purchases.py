@@ -8,10 +8,11 @@ purchase day, each distinct set of the eight raw values counted once
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.functions.categories import category_case_sql
 from basketry.operators import analytics, approx, cleaning, models
-from basketry.sources.tables import purchase_lines
+from basketry.sources.tables import purchase_facts, purchase_lines
 
 _CATEGORY = category_case_sql("product_id")
 
@@ -325,3 +326,16 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next four weeks' revenue per category from a linear trend."""
     return models.category_sales_forecast(_purchases(spark, folder))
+
+
+def rating_recommender(spark: SparkSession, folder: str) -> DataFrame:
+    """Five unrated products per customer from an ALS model of ratings."""
+    return models.recommend_products(_purchases(spark, folder))
+
+
+def review_rating_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on stored facts' reviews and ratings; score landed lines whose
+    review has no rating."""
+    model = models.high_rating_classifier(purchase_facts(spark, folder))
+    unrated = purchase_lines(spark, folder).where(F.col("rating").isNull() & F.col("review").isNotNull())
+    return models.score_reviews(model, unrated.select("source_file", "line_no", "review"))

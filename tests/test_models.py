@@ -38,3 +38,52 @@ def test_forecast_matches_least_squares(spark, small_dir, odd_dir, which):
             week, value = got[(cat, h)]
             assert week == last + dt.timedelta(days=7 * h)
             assert value == pytest.approx(intercept + slope * h, rel=1e-6, abs=1e-6)
+
+
+def test_recommender_recovers_held_out_preferences(spark):
+    from pyspark.sql import functions as F
+
+    from basketry.operators.models import recommend_products
+
+    # Made-up ratings: two groups of customers with opposite tastes; each
+    # customer's best product of their group is held out.
+    rows = []
+    for c in range(40):
+        group_a = c % 2 == 0
+        liked, disliked = ([1, 2, 3, 4], [5, 6, 7, 8]) if group_a else ([5, 6, 7, 8], [1, 2, 3, 4])
+        held_out = liked[c % 4]
+        for p in liked:
+            if p != held_out:
+                rows.append((10_000_000_000 + c, p, 5.0))
+        for p in disliked:
+            rows.append((10_000_000_000 + c, p, 1.0))
+    df = spark.createDataFrame(rows, "customer_id long, product_id long, rating double")
+    recs = recommend_products(df.withColumn("rating", F.col("rating").cast("decimal(38,2)")), top_n=1, rank=4, max_iter=15, reg_param=0.01)
+    top = {r.customer_id: r.product_id for r in recs.collect()}
+    hits = 0
+    for c in range(40):
+        liked = [1, 2, 3, 4] if c % 2 == 0 else [5, 6, 7, 8]
+        hits += top[10_000_000_000 + c] == liked[c % 4]
+    assert hits >= 36
+
+
+def test_review_classifier_held_out_accuracy(spark):
+    import random
+
+    from basketry.operators.models import high_rating_classifier, score_reviews
+
+    # Made-up reviews whose words carry the rating.
+    rnd = random.Random(3)
+    good = ["love it", "great value", "works perfectly", "excellent quality", "very happy"]
+    bad = ["broke fast", "awful smell", "never again", "cheap plastic", "stopped working"]
+    rows = []
+    for i in range(600):
+        high = i % 2 == 0
+        text = f"{rnd.choice(good if high else bad)} item {i % 7}"
+        rows.append((i, text, 5.0 if high else 1.0))
+    df = spark.createDataFrame(rows, "id long, review string, rating double")
+    train, test = df.where("id % 5 <> 0"), df.where("id % 5 = 0")
+    model = high_rating_classifier(train)
+    scored = score_reviews(model, test.select("id", "review", "rating")).collect()
+    accuracy = sum((r.rating >= 4) == r.predicted_high for r in scored) / len(scored)
+    assert accuracy >= 0.95
