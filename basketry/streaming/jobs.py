@@ -69,18 +69,45 @@ DAILY_REVENUE_SCHEMA = T.StructType(
 
 def daily_revenue(spark: SparkSession, landing_root: str, out_root: str, files_per_trigger: int = 64) -> DataFrame:
     """Per-category daily revenue kept current as files land; late rows
-    update past days.  A line whose eight raw values arrived before is
-    ignored, so the stream deduplicates on those values (state: every
-    distinct valid line) before aggregating (state: one row per category
-    and day)."""
+    update past days, and a line whose eight raw values arrived before is
+    ignored.
+
+    Distinct lines are found with a streaming aggregate keyed by the raw
+    values: it is partially aggregated before the shuffle, so a value set
+    re-sent a million times moves as one row per task, and it marks the
+    micro-batch in which each value set was first seen.  Each batch writes
+    the revenue of its new lines as increments per (category, day) to its
+    own folder (a replay rewrites that folder); the result adds them up.
+    """
     use_rocksdb_state(spark)
-    rows = _valid_purchase_rows(landed_lines_stream(spark, landing_root, files_per_trigger)).dropDuplicates(RAW_COLUMNS)
-    daily = rows.groupBy(
-        product_category("product_id").alias("product_category"), F.col("purchase_day").alias("purchase_date")
-    ).agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_price").cast("decimal(38,2)").alias("revenue"))
-    run_available(daily.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out_root}/changes")),
-                  f"{out_root}/checkpoint")
-    return latest_per_key(spark, f"{out_root}/changes", ["product_category", "purchase_date"], DAILY_REVENUE_SCHEMA)
+    rows = _valid_purchase_rows(landed_lines_stream(spark, landing_root, files_per_trigger)).withColumn(
+        "_batch_ts", F.current_timestamp()
+    )
+    seen = rows.groupBy(*RAW_COLUMNS).agg(
+        F.max("purchase_day").alias("purchase_day"),
+        F.min("_batch_ts").alias("_first_seen"),
+        F.max("_batch_ts").alias("_last_seen"),
+    )
+    out = f"{out_root}/increments"
+
+    def write_increments(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        increments = new.groupBy(
+            product_category("product_id").alias("product_category"), F.col("purchase_day").alias("purchase_date")
+        ).agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_price").cast("decimal(38,2)").alias("revenue"))
+        increments.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run_available(seen.writeStream.outputMode("update").foreachBatch(write_increments), f"{out_root}/checkpoint")
+    schema = T.StructType([*DAILY_REVENUE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return (
+        spark.read.schema(schema)
+        .parquet(out)
+        .groupBy("product_category", "purchase_date")
+        .agg(
+            F.sum("purchases").cast("bigint").alias("purchases"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        )
+    )
 
 
 WEEKLY_REVENUE_SCHEMA = T.StructType(
