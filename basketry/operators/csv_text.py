@@ -101,12 +101,9 @@ def _field_at(position: Column) -> Column:
     return F.when(position > 0, F.try_element_at(F.col("_fields"), position))
 
 
-def parse_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse ``csv_lines`` (file_path, line_no, line) into (accepted,
-    quarantined).
-
-    accepted: file_path, line_no and the eight typed raw columns.
-    quarantined: file_path, line_no, line and reason.
+def tag_landed_csv(lines: DataFrame) -> DataFrame:
+    """Every data line of ``csv_lines`` (blank lines skipped) with its typed
+    values and ``reason`` (NULL for an accepted line).
 
     Each step is its own projection (fields split once, each value pulled
     once, then checked), which keeps the generated code small.
@@ -151,10 +148,11 @@ def parse_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("_count") != F.col("n_fields"), F.lit("field count"))
         .when(any_bad, F.lit("bad number"))
     )
-    tagged = parsed.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull()).select(
+    return parsed.withColumn("reason", reason).select(
         "file_path",
         "line_no",
+        "line",
+        "reason",
         F.col("_t_customer_id").alias("customer_id"),
         F.col("_t_product_id").alias("product_id"),
         F.col("_v_purchase_date").alias("purchase_date"),
@@ -164,13 +162,36 @@ def parse_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_t_rating").alias("rating"),
         F.col("_v_review").alias("review"),
     )
-    bad_lines = tagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
-    bad_headers = (
+
+
+def bad_header_lines(lines: DataFrame) -> DataFrame:
+    """Header lines of rejected files, with the reason."""
+    headers = file_headers(lines)
+    return (
         lines.where(F.col("line_no") == 1)
         .join(headers.where(F.col("header_problem").isNotNull()), "file_path")
         .select("file_path", "line_no", "line", F.concat(F.lit("bad header: "), F.col("header_problem")).alias("reason"))
     )
-    return accepted, bad_lines.unionByName(bad_headers)
+
+
+def split_tagged(tagged: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantined) from the output of ``tag_landed_csv``."""
+    accepted = tagged.where(F.col("reason").isNull()).select(
+        "file_path", "line_no", "customer_id", "product_id", "purchase_date", "quantity",
+        "product_price", "total_price", "rating", "review",
+    )
+    bad_lines = tagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    return accepted, bad_lines.unionByName(bad_header_lines(lines))
+
+
+def parse_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse ``csv_lines`` (file_path, line_no, line) into (accepted,
+    quarantined).
+
+    accepted: file_path, line_no and the eight typed raw columns.
+    quarantined: file_path, line_no, line and reason.
+    """
+    return split_tagged(tag_landed_csv(lines), lines)
 
 
 def run_date_of_path(path: Column) -> Column:

@@ -21,12 +21,14 @@ from basketry.sources.tables import csv_lines, ensure_parallel, lake_export, pur
 
 
 def export_csv_single_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact table as exactly one headed CSV file (rewriting
-    replaces the folder) and read it back with the fact table's types."""
-    facts = purchase_facts(spark, folder)
+    """Write the fact table as exactly one headed CSV file (a rewrite
+    replaces the folder) and read it back with the fact table's types.
+
+    One file means one writer task: the scan stays parallel and only the
+    final write is serial (``repartition(1)``, not ``coalesce(1)``).
+    """
     path = new_work_dir(spark, "facts-csv")
-    csv_files.csv_sink_overwrite(facts, path, num_files=1)
-    csv_files.csv_sink_overwrite(facts, path, num_files=1)
+    csv_files.csv_sink_overwrite(purchase_facts(spark, folder), path, num_files=1)
     return csv_files.csv_scan(spark, path, FACT_SCHEMA)
 
 
@@ -127,8 +129,11 @@ def csv_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Parse newly landed CSV text into typed raw rows; rejected files and
     lines go to a quarantine, accepted rows are landed by run_date."""
     text = ensure_parallel(csv_lines(spark, folder))
-    accepted, quarantined = csv_text.parse_landed_csv(text)
     root = new_work_dir(spark, "csv-landing")
+    # Parse once; the quarantine, the landed rows and the result all read
+    # the parsed lines back instead of parsing the text again.
+    csv_text.tag_landed_csv(text).write.mode("overwrite").parquet(f"{root}/parsed")
+    accepted, quarantined = csv_text.split_tagged(spark.read.parquet(f"{root}/parsed"), text)
     quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
     csv_files.land_daily_partition(
         accepted.withColumn("run_date", csv_text.run_date_of_path(F.col("file_path"))), f"{root}/landing"
