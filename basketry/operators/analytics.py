@@ -256,12 +256,13 @@ def rfm_segments(purchases: DataFrame) -> DataFrame:
         )
     )
     as_of = per_customer.agg(F.max("last_day")).scalar()
+    # One row per customer, reused by three rankings: materialise it once.
     measured = per_customer.select(
         "customer_id",
         F.datediff(as_of, F.col("last_day")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-    )
+    ).checkpoint(eager=True)
     ranked = rank_rows(measured, [F.col("recency_days").desc(), F.col("customer_id").asc()], rank_col="_r")
     ranked = rank_rows(ranked, [F.col("frequency").asc(), F.col("customer_id").asc()], rank_col="_f")
     ranked = rank_rows(ranked, [F.col("monetary").asc(), F.col("customer_id").asc()], rank_col="_m")
