@@ -105,6 +105,12 @@ WAREHOUSE_TABLES = {
 }
 
 
+# Stored tables bucketed (and sorted) by a key: the daily merge joins the
+# fact table on customer_id, so with matching buckets the fact table is
+# joined in place and only the day's rows are shuffled.
+TABLE_BUCKET_COLUMNS = {"transactions": ("customer_id",)}
+
+
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as DDL text."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

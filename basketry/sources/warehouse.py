@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.schemas import WAREHOUSE_TABLES, ddl
+from basketry.schemas import TABLE_BUCKET_COLUMNS, WAREHOUSE_TABLES, ddl
+
+# Buckets of a bucketed table unless the caller sizes it.
+DEFAULT_BUCKETS = 16
 
 
 def _qualified(db: str, name: str) -> str:
@@ -28,23 +31,43 @@ def database_root(spark: SparkSession, db: str) -> str:
 
 
 def create_tables(spark: SparkSession, db: str, root: str, replace: bool = False,
-                  tables: dict[str, T.StructType] = WAREHOUSE_TABLES) -> None:
+                  tables: dict[str, T.StructType] = WAREHOUSE_TABLES,
+                  buckets: int = DEFAULT_BUCKETS) -> None:
     """Create the database at ``root`` and its typed, empty tables.
 
-    Existing tables are kept unless ``replace`` (then dropped and created
-    empty again).
+    Tables listed in ``TABLE_BUCKET_COLUMNS`` are bucketed and sorted by
+    their key into ``buckets`` buckets; size it so a bucket file of the full
+    table is a few hundred MB.  Existing tables are kept unless ``replace``
+    (then dropped and created empty again).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}'")
     for name, schema in tables.items():
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {_qualified(db, name)}")
         location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
-        spark.createDataFrame([], schema).write.parquet(location)
+        keys = TABLE_BUCKET_COLUMNS.get(name)
+        clustered = ""
+        if keys:
+            cols = ", ".join(keys)
+            clustered = f" CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {buckets} BUCKETS"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_qualified(db, name)} ({ddl(schema)}) USING parquet LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {_qualified(db, name)} ({ddl(schema)}) USING parquet"
+            f"{clustered} LOCATION '{location}'"
         )
 
 
+def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str], list[str]] | None:
+    """(buckets, bucket columns, sort columns) of a table, or None."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if "Num Buckets" not in info:
+        return None
+
+    def names(text: str | None) -> list[str]:
+        return [c.strip().strip("`") for c in (text or "").strip("[]").split(",") if c.strip()]
+
+    return int(info["Num Buckets"]), names(info.get("Bucket Columns")), names(info.get("Sort Columns"))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select a table's columns by name, in table order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -53,14 +76,26 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> str:
     """Replace all rows of table ``name`` (``db.table``) with ``df``.
 
-    The new rows are written to a new folder first; only a complete write
-    switches the table.  ``df`` may read the table itself.  Returns the new
-    folder.
+    The new rows are written to a new folder first -- bucketed like the
+    table when it is bucketed -- and only a complete write switches the
+    table.  ``df`` may read the table itself.  Returns the new folder.
     """
     db, table = name.split(".", 1)
     schema = spark.table(name).schema
     location = f"{database_root(spark, db)}/{table}/v-{uuid.uuid4().hex[:12]}"
-    conform(df, schema).write.parquet(location)
+    rows = conform(df, schema)
+    spec = bucket_spec(spark, name)
+    if spec is None:
+        rows.write.parquet(location)
+    else:
+        buckets, keys, sort_keys = spec
+        staging = f"{db}.staging_{table}_{uuid.uuid4().hex[:12]}"
+        writer = rows.write.format("parquet").option("path", location).bucketBy(buckets, *keys)
+        if sort_keys:
+            writer = writer.sortBy(*sort_keys)
+        writer.saveAsTable(staging)
+        # The staging entry only names the written folder; dropping it keeps the files.
+        spark.sql(f"DROP TABLE {staging}")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return location

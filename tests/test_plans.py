@@ -52,3 +52,18 @@ def test_rolling_average_reduces_before_the_window(spark, small_dir):
     # aggregate precedes it; the fact rows themselves are never sorted.
     assert text.index("Window") < text.rindex("HashAggregate")
     assert "SortMergeJoin" not in text or "BroadcastHashJoin" in text
+
+
+def test_daily_merge_reads_the_fact_table_in_buckets(spark, small_dir):
+    from basketry.operators import merge
+    from basketry.plans import loads
+    from basketry.sources.tables import purchase_facts, purchase_lines
+
+    db = loads.open_warehouse(spark, purchase_facts(spark, small_dir))
+    lines = purchase_lines(spark, small_dir)
+    day = loads.latest_run_date(lines)
+    winners, _ = merge.winning_rows(lines.where(lines.run_date == day), loads.morning_after(day))
+    text = plan_text(merge.merge_upsert(spark.table(f"{db}.transactions"), winners))
+    scan = [line for line in text.splitlines() if "Scan parquet" in line and "transactions" in line]
+    assert scan
+    assert "Bucketed: true" in text
