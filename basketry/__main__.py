@@ -1,10 +1,14 @@
 """Run one job from the command line.
 
     python -m basketry <job> <folder> [--out PATH] [--format parquet|csv] [--show N]
+    python -m basketry stream <stream-job> <landing-root> <out-root> [--show N]
 
 ``<job>`` is any job of ``basketry.plans`` (for example ``review_ratings``
 or ``warehouse_daily_load``); ``<folder>`` holds the stored tables.  The
 result is written to ``--out`` or, without it, its first rows are printed.
+``stream`` runs a streaming job (category_sentiment, daily_revenue,
+weekly_revenue, dedup_lines) over every file landed so far and resumes
+from ``<out-root>``'s checkpoint on the next call.
 ``python -m basketry --list`` prints the job names.
 """
 
@@ -16,6 +20,14 @@ import sys
 
 from basketry.plans import facts, files, lake, landing, loads, purchases, quality
 from basketry.session import build_session
+from basketry.streaming import jobs as stream_jobs
+
+STREAM_JOBS = {
+    "category_sentiment": stream_jobs.category_sentiment,
+    "daily_revenue": stream_jobs.daily_revenue,
+    "weekly_revenue": stream_jobs.weekly_revenue,
+    "dedup_lines": stream_jobs.dedup_lines,
+}
 
 _MODULES = (facts, lake, landing, purchases, quality, loads, files)
 _HELPERS = {"latest_run_date", "morning_after", "open_warehouse", "rebuild_reports", "daily_load"}
@@ -37,7 +49,22 @@ def jobs() -> dict:
     return found
 
 
+def run_stream(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="python -m basketry stream")
+    parser.add_argument("job", choices=sorted(STREAM_JOBS))
+    parser.add_argument("landing_root")
+    parser.add_argument("out_root")
+    parser.add_argument("--show", type=int, default=20)
+    args = parser.parse_args(argv)
+    spark = build_session(f"basketry-stream-{args.job}")
+    STREAM_JOBS[args.job](spark, args.landing_root, args.out_root).show(args.show, truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m basketry", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
@@ -49,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(available)))
+        print("\n".join(f"stream {name}" for name in sorted(STREAM_JOBS)))
         return 0
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
