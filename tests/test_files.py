@@ -6,7 +6,6 @@ import re
 from decimal import Decimal, InvalidOperation
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketry.plans import files
 from basketry.schemas import RAW_COLUMNS

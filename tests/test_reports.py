@@ -1,6 +1,6 @@
 import pytest
 
-from basketry.plans import facts, lake, landing, purchases, quality
+from basketry.plans import lake, landing, purchases, quality
 from tests.oracle import assert_same, duck
 
 CASES = [

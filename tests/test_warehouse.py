@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketry.operators.merge import merge_upsert
 from basketry.plans import loads
