@@ -109,7 +109,8 @@ def load_attempts_summary(log: DataFrame) -> DataFrame:
         first_done.alias("first_done_at"),
         F.min("run_date").alias("_run_date"),
     )
-    midnight = F.unix_micros(F.to_timestamp(F.col("_run_date")))
+    # Midnight UTC of the landing day, independent of the session time zone.
+    midnight = F.unix_date(F.col("_run_date")).cast("bigint") * F.lit(86_400_000_000)
     hours = (F.unix_micros("first_done_at") - midnight).cast("double") / F.lit(3_600_000_000.0)
     return summary.select("source_file", "attempts", "failures", "first_done_at", hours.alias("hours_after_landing"))
 

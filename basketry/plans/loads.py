@@ -42,8 +42,9 @@ def latest_run_date(lines: DataFrame) -> dt.date:
 
 
 def morning_after(run_date: dt.date) -> dt.datetime:
-    """Midnight UTC after a landing day: the default load time."""
-    return dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
+    """Midnight UTC after a landing day: the default load time (a
+    zone-aware instant, so it means the same in any session time zone)."""
+    return dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
 
 
 def open_warehouse(spark: SparkSession, facts: DataFrame, root: str | None = None) -> str:

@@ -125,7 +125,9 @@ def weekly_revenue(spark: SparkSession, landing_root: str, out_root: str, max_la
     """Weekly (Monday-start) revenue per category, counting only rows dated
     within ``max_late_days`` before their landing day (and not after it).
 
-    The event-time watermark trails the newest purchase day by the same
+    Event times are the purchase days' midnights in UTC and week starts are
+    read back the same way, so results do not depend on the session time
+    zone.  The event-time watermark trails the newest purchase day by the same
     ``max_late_days``, so a week's state is dropped once no countable row
     can reach it any more; state stays bounded by a few weeks.
     """
@@ -133,7 +135,7 @@ def weekly_revenue(spark: SparkSession, landing_root: str, out_root: str, max_la
     timely = rows.where(
         (F.col("purchase_day") <= F.col("run_date"))
         & (F.col("purchase_day") >= F.date_sub(F.col("run_date"), max_late_days))
-    ).withColumn("event_time", F.to_timestamp(F.col("purchase_day")))
+    ).withColumn("event_time", F.timestamp_seconds(F.unix_date("purchase_day").cast("bigint") * 86400))
     weekly = (
         timely.withWatermark("event_time", f"{max_late_days} days")
         .groupBy(
@@ -141,7 +143,12 @@ def weekly_revenue(spark: SparkSession, landing_root: str, out_root: str, max_la
             product_category("product_id").alias("product_category"),
         )
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_price").cast("decimal(38,2)").alias("revenue"))
-        .select(F.to_date(F.col("week.start")).alias("week_start"), "product_category", "purchases", "revenue")
+        .select(
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("week.start")) / 86400).cast("int")).alias("week_start"),
+            "product_category",
+            "purchases",
+            "revenue",
+        )
     )
     run_available(weekly.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out_root}/changes")),
                   f"{out_root}/checkpoint")
