@@ -145,3 +145,62 @@ def purchase_history_scd2(lines: DataFrame, layout: str = MONTH_FIRST) -> DataFr
         product_category("product_id").alias("product_category"),
         F.lead("valid_from").over(by_day).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def daily_load_history(lines: DataFrame, facts: DataFrame, layout: str = MONTH_FIRST) -> DataFrame:
+    """What loading every landing day in ascending order would do, per day:
+    lines dropped and quarantined, winners, fact rows updated, keys
+    inserted, rows kept and the table's row count afterwards.
+
+    Computed in closed form instead of by running the loads: a customer's
+    rows before day d are its stored rows when it had any, otherwise one
+    row once an earlier day inserted it.  So per (customer, day with a
+    winner) only the customer's first winning day and its stored row count
+    matter -- a window per customer over its winning days (bounded by the
+    calendar) and one join with the stored counts.  Only the running total
+    of inserts is a window over days.
+    """
+    accepted, rejected = split_load_rows(lines, layout)
+    keys = accepted.select("customer_id", "run_date").distinct()
+    stored = facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("stored_rows")
+    )
+    first_day = F.min("run_date").over(Window.partitionBy("customer_id"))
+    per_key = keys.join(stored, "customer_id", "left").select(
+        "run_date",
+        F.col("stored_rows"),
+        (F.col("run_date") == first_day).alias("first_win"),
+    )
+    rows_before = F.coalesce(F.col("stored_rows"), F.when(F.col("first_win"), F.lit(0)).otherwise(F.lit(1)))
+    merges = per_key.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("winners"),
+        F.sum(rows_before).cast("bigint").alias("updated"),
+        F.count_if(F.col("stored_rows").isNull() & F.col("first_win")).alias("inserted"),
+    )
+    line_counts = lines.groupBy("run_date").agg(F.count_if(F.col("product_id").isNull()).alias("dropped"))
+    rejected_counts = rejected.groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined"))
+    days = (
+        line_counts.join(rejected_counts, "run_date", "left")
+        .join(merges, "run_date", "left")
+        .select(
+            "run_date",
+            "dropped",
+            F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
+            F.coalesce("winners", F.lit(0)).alias("winners"),
+            F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"),
+            F.coalesce("inserted", F.lit(0)).alias("inserted"),
+        )
+    )
+    start_rows = facts.agg(F.count(F.lit(1))).scalar()
+    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = start_rows + F.sum("inserted").over(upto)
+    return days.select(
+        "run_date",
+        "dropped",
+        "quarantined",
+        "winners",
+        "updated",
+        "inserted",
+        (after - F.col("inserted") - F.col("updated")).cast("bigint").alias("kept"),
+        after.cast("bigint").alias("rows_after"),
+    )

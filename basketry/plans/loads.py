@@ -299,3 +299,45 @@ UNION ALL SELECT 'satisfactory_score',
 UNION ALL SELECT 'most_popular_categories', (SELECT least(3, count(DISTINCT product_category)) FROM purchase_facts)
 UNION ALL SELECT 'most_profitable_week', (SELECT least(1, count(*)) FROM purchase_facts)
 """
+
+
+def daily_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, what loading every day in ascending order into the
+    stored fact table drops, quarantines, updates, inserts and keeps."""
+    return merge.daily_load_history(purchase_lines(spark, folder), purchase_facts(spark, folder))
+
+
+DAILY_LOAD_HISTORY_SQL = f"""
+WITH acc AS ({_ACCEPTED}),
+keys AS (SELECT DISTINCT customer_id, run_date FROM acc),
+stored AS (SELECT customer_id, count(*) AS stored_rows FROM purchase_facts WHERE customer_id IS NOT NULL GROUP BY 1),
+pk AS (
+  SELECT k.run_date, s.stored_rows, k.run_date = min(k.run_date) OVER (PARTITION BY k.customer_id) AS first_win
+  FROM keys k LEFT JOIN stored s USING (customer_id)
+),
+m AS (
+  SELECT run_date, count(*) AS winners,
+         CAST(sum(coalesce(stored_rows, CASE WHEN first_win THEN 0 ELSE 1 END)) AS BIGINT) AS updated,
+         count(*) FILTER (WHERE stored_rows IS NULL AND first_win) AS inserted
+  FROM pk GROUP BY 1
+),
+d AS (SELECT run_date, count(*) FILTER (WHERE product_id IS NULL) AS dropped FROM purchase_lines GROUP BY 1),
+q AS (
+  SELECT run_date, count(*) AS quarantined FROM purchase_lines
+  WHERE product_id IS NOT NULL AND (customer_id IS NULL OR NOT (coalesce(trim(purchase_date), '') = '' OR {_VALID}))
+  GROUP BY 1
+),
+j AS (
+  SELECT d.run_date, d.dropped, coalesce(q.quarantined, 0) AS quarantined, coalesce(m.winners, 0) AS winners,
+         coalesce(m.updated, 0) AS updated, coalesce(m.inserted, 0) AS inserted
+  FROM d LEFT JOIN q USING (run_date) LEFT JOIN m USING (run_date)
+),
+r AS (
+  SELECT *, (SELECT count(*) FROM purchase_facts)
+            + sum(inserted) OVER (ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after
+  FROM j
+)
+SELECT run_date, dropped, quarantined, winners, CAST(updated AS BIGINT) AS updated, inserted,
+       CAST(after - inserted - updated AS BIGINT) AS kept, CAST(after AS BIGINT) AS rows_after
+FROM r
+"""

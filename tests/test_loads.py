@@ -15,6 +15,7 @@ CASES = [
     (loads.purchase_history_scd2, loads.PURCHASE_HISTORY_SCD2_SQL),
     (loads.append_report_rows, loads.APPEND_REPORT_ROWS_SQL),
     (loads.reports_rebuild, loads.REPORTS_REBUILD_SQL),
+    (loads.daily_load_history, loads.DAILY_LOAD_HISTORY_SQL),
 ]
 
 
@@ -49,3 +50,51 @@ def test_failed_replace_keeps_previous_rows(spark, small_dir):
     with pytest.raises(Exception):
         warehouse.replace_table(spark, broken, name)
     assert spark.table(name).count() == before
+
+
+def test_history_equals_running_the_loads(spark):
+    from decimal import Decimal
+
+    from basketry.operators.merge import daily_load_history
+    from basketry.schemas import FACT_SCHEMA
+
+    d1, d2, d3 = dt.date(2023, 3, 1), dt.date(2023, 3, 2), dt.date(2023, 3, 3)
+    schema = (
+        "source_file string, line_no long, run_date date, customer_id long, product_id long, purchase_date string, "
+        "quantity long, product_price decimal(38,2), total_price decimal(38,2), rating decimal(38,2), review string"
+    )
+
+    def line(day, n, cust, prod, text):
+        return (f"landing/run_date={day}/f.csv", n, day, cust, prod, text, 1, Decimal("1.00"), Decimal("1.00"), None, None)
+
+    # Made-up lines: a stored customer twice, a new customer on two days,
+    # a NULL product, a NULL customer and a bad date.
+    lines = spark.createDataFrame(
+        [
+            line(d1, 2, 1, 1, "03-01-2023"), line(d1, 3, 50, 2, ""), line(d1, 4, 60, None, "03-01-2023"),
+            line(d2, 2, 50, 3, "03-02-2023"), line(d2, 3, None, 3, "03-02-2023"), line(d2, 4, 1, 4, "02-30-2023"),
+            line(d3, 2, 1, 5, "03-03-2023"), line(d3, 3, 70, 6, "03-03-2023"), line(d3, 4, 50, 7, "03-03-2023"),
+        ],
+        schema,
+    )
+    stored = [
+        (1, 9, None, 1, None, None, None, None, "Make-up", dt.datetime(2022, 1, 1)),
+        (1, 9, None, 1, None, None, None, None, "Make-up", dt.datetime(2022, 1, 1)),
+        (None, 9, None, 1, None, None, None, None, "Make-up", dt.datetime(2022, 1, 1)),
+        (2, 9, None, 1, None, None, None, None, "Make-up", dt.datetime(2022, 1, 1)),
+    ]
+    facts = spark.createDataFrame(stored, FACT_SCHEMA)
+    got = {r.run_date: r for r in daily_load_history(lines, facts).collect()}
+
+    db = loads.open_warehouse(spark, facts)
+    before = facts.count()
+    for i, day in enumerate((d1, d2, d3)):
+        as_of = dt.datetime(2024, 1, 1 + i)
+        table = loads.daily_load(spark, db, lines, day, as_of)
+        after = table.count()
+        touched = table.where(F.col("updated_at") == F.lit(as_of)).count()
+        inserted = after - before
+        row = got[day]
+        assert (row.inserted, row.updated, row.kept, row.rows_after) == (inserted, touched - inserted, after - touched, after)
+        before = after
+    assert (got[d1].dropped, got[d2].quarantined) == (1, 2)
