@@ -279,28 +279,29 @@ def rfm_segments(purchases: DataFrame) -> DataFrame:
 
 
 def basket_value_quantiles(purchases: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
-    """Exact nearest-rank percentiles of total_price per category.
+    """Exact nearest-rank percentiles of total_price per category: the value
+    at rank ceil(q * n) among the category's n non-NULL values.
 
     Values are ranked within their category by ``rank_rows`` (range
-    partitioned, so a huge category is split across many tasks); the value at
-    rank ceil(q * n) is picked for each q.
+    partitioned, so a huge category is split across many tasks), and only
+    the rows at the wanted ranks are kept.
     """
     values = purchases.where(F.col("total_price").isNotNull()).select("product_category", "total_price")
     ranked = rank_rows(values, [F.col("total_price").asc()], groups=["product_category"], rank_col="_rank")
     counts = values.groupBy("product_category").agg(F.count(F.lit(1)).alias("purchases"))
-    with_n = ranked.join(F.broadcast(counts), "product_category")
-    picks = []
-    for q in quantiles:
-        target = F.ceil(F.col("purchases").cast("decimal(38,6)") * F.lit(q).cast("decimal(38,6)"))
-        picks.append(F.max(F.when(F.col("_rank") == target, F.col("total_price"))).alias(f"p{round(q * 100)}"))
-    chosen = with_n.where(
-        F.col("_rank").isin(*[F.ceil(F.col("purchases").cast("decimal(38,6)") * F.lit(q).cast("decimal(38,6)")) for q in quantiles])
-    ).groupBy("product_category").agg(*picks)
-    return counts.join(chosen, "product_category", "left").select(
-        "product_category",
-        "purchases",
-        *[F.col(f"p{round(q * 100)}").cast("decimal(38,2)").alias(f"p{round(q * 100)}") for q in quantiles],
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    targets = [
+        F.ceil(F.col("purchases").cast("decimal(38,6)") * F.lit(q).cast("decimal(38,6)")).alias(n)
+        for q, n in zip(quantiles, names)
+    ]
+    wanted = counts.select("product_category", *targets)
+    picked = ranked.join(F.broadcast(wanted), "product_category").where(
+        F.col("_rank").isin(*[F.col(n) for n in names])
+    )
+    chosen = picked.groupBy("product_category").agg(
+        *[F.max(F.when(F.col("_rank") == F.col(n), F.col("total_price"))).cast("decimal(38,2)").alias(n) for n in names]
     )
+    return counts.join(chosen, "product_category", "left").select("product_category", "purchases", *names)
 
 
 def top_customers_by_spend(purchases: DataFrame, k: int = 100) -> DataFrame:
