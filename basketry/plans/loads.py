@@ -62,13 +62,7 @@ def _quarantine(spark: SparkSession, db: str, rows: DataFrame) -> None:
     """Store rejected lines per landing day; rerunning a day replaces that
     day's quarantine only."""
     path = f"{warehouse.database_root(spark, db)}/quarantine"
-    (
-        rows.select("source_file", "line_no", "run_date", *[c for c in rows.columns if c not in ("source_file", "line_no", "run_date")])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(path)
-    )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
 
 
 def rebuild_reports(spark: SparkSession, db: str) -> None:
