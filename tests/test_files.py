@@ -93,7 +93,7 @@ def _parse_by_hand(pdf):
         head = group[group.line_no == 1]
         if head.empty:
             continue
-        text = head.line.iloc[0].lstrip("﻿")
+        text = head.line.iloc[0].lstrip("\ufeff")
         text = text[:-1] if text.endswith("\r") else text
         names = [re.sub("[ _]", "", n.strip().lower()) for n in next(csv.reader([text]))]
         if any(names.count(n) != 1 for n in _NAMES):
