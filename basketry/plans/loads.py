@@ -18,12 +18,14 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.functions.categories import category_case_sql
 from basketry.operators import merge, reports
-from basketry.schemas import SALES_PER_PRODUCT_SCHEMA
+from basketry.schemas import LINE_SCHEMA, SALES_PER_PRODUCT_SCHEMA
 from basketry.session import new_work_dir
 from basketry.sources import warehouse
 from basketry.sources.tables import purchase_facts, purchase_lines
@@ -65,6 +67,19 @@ def _quarantine(spark: SparkSession, db: str, rows: DataFrame) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
 
 
+QUARANTINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType())])
+
+
+def read_quarantine(spark: SparkSession, db: str) -> DataFrame:
+    """Lines the loads of ``db`` rejected, with their reason; empty when no
+    load has rejected anything yet."""
+    path = f"{warehouse.database_root(spark, db)}/quarantine"
+    try:
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+
 def rebuild_reports(spark: SparkSession, db: str) -> None:
     """Replace the three report tables from the stored fact table, each
     swapped in whole, and refresh the views."""

@@ -98,3 +98,15 @@ def test_history_equals_running_the_loads(spark):
         assert (row.inserted, row.updated, row.kept, row.rows_after) == (inserted, touched - inserted, after - touched, after)
         before = after
     assert (got[d1].dropped, got[d2].quarantined) == (1, 2)
+
+
+def test_quarantine_holds_the_rejected_lines(spark, odd_dir):
+    lines = purchase_lines(spark, odd_dir)
+    day = loads.latest_run_date(lines)
+    db = loads.open_warehouse(spark, purchase_facts(spark, odd_dir))
+    loads.daily_load(spark, db, lines, day, loads.morning_after(day))
+    stored = loads.read_quarantine(spark, db)
+    reasons = {r.reason for r in stored.select("reason").distinct().collect()}
+    assert reasons <= {"null_customer_id", "invalid_purchase_date"}
+    summary = loads.merge_change_summary(spark, odd_dir).first()
+    assert stored.where(F.col("run_date") == F.lit(day)).count() == summary.quarantined
