@@ -19,6 +19,7 @@ from basketry.streaming.landed import (
     changelog_writer,
     landed_lines_stream,
     latest_per_key,
+    read_or_empty,
     run_available,
     use_rocksdb_state,
 )
@@ -100,8 +101,7 @@ def daily_revenue(spark: SparkSession, landing_root: str, out_root: str, files_p
     run_available(seen.writeStream.outputMode("update").foreachBatch(write_increments), f"{out_root}/checkpoint")
     schema = T.StructType([*DAILY_REVENUE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     return (
-        spark.read.schema(schema)
-        .parquet(out)
+        read_or_empty(spark, out, schema)
         .groupBy("product_category", "purchase_date")
         .agg(
             F.sum("purchases").cast("bigint").alias("purchases"),
@@ -187,4 +187,4 @@ def dedup_lines(spark: SparkSession, landing_root: str, out_root: str, files_per
         [LANDED_LINE_SCHEMA["source_file"], LANDED_LINE_SCHEMA["line_no"], LANDED_LINE_SCHEMA["run_date"],
          *[LANDED_LINE_SCHEMA[c] for c in RAW_COLUMNS], T.StructField("batch_id", T.LongType())]
     )
-    return spark.read.schema(schema).parquet(out).drop("batch_id")
+    return read_or_empty(spark, out, schema).drop("batch_id")

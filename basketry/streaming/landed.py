@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,10 +55,19 @@ def changelog_writer(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet under ``path`` with ``schema``; an empty table when nothing
+    has been written there yet (a stream that has seen no files)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The current result of a changelog: per key, the row of the latest
     batch.  NULL keys are keys like any other."""
-    changes = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(root)
+    changes = read_or_empty(spark, root, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (
         changes.withColumn("_rank", F.row_number().over(newest))

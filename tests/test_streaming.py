@@ -155,3 +155,12 @@ def test_incremental_ingest_equals_day_by_day_loads(spark):
     assert got == want
     logged = {r.source_file for r in ingest.read_load_log(spark, log_root).where("status = 'done'").collect()}
     assert logged == {r[0] for r in LINES}
+
+
+def test_streams_over_an_empty_landing_root(spark):
+    empty = new_work_dir(spark, "empty-landing")
+    # A landing root with one day folder but no data files of interest yet.
+    spark.createDataFrame([], LANDED_LINE_SCHEMA).write.partitionBy("run_date").parquet(empty)
+    assert jobs.daily_revenue(spark, empty, new_work_dir(spark, "daily")).count() == 0
+    assert jobs.dedup_lines(spark, empty, new_work_dir(spark, "dedup")).count() == 0
+    assert jobs.category_sentiment(spark, empty, new_work_dir(spark, "sentiment")).count() == 0
