@@ -49,6 +49,12 @@ def jobs() -> dict:
     return found
 
 
+def _summary(fn) -> str:
+    """First sentence of a job's docstring, on one line."""
+    text = " ".join((fn.__doc__ or "").split())
+    return text.split(". ")[0].rstrip(".")
+
+
 def run_stream(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="python -m basketry stream")
     parser.add_argument("job", choices=sorted(STREAM_JOBS))
@@ -75,8 +81,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
-        print("\n".join(f"stream {name}" for name in sorted(STREAM_JOBS)))
+        for name in sorted(available):
+            print(f"{name:36s} {_summary(available[name])}")
+        for name in sorted(STREAM_JOBS):
+            print(f"{'stream ' + name:36s} {_summary(STREAM_JOBS[name])}")
         return 0
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")

@@ -4,7 +4,7 @@ from basketry.session import new_work_dir
 
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
-    names = capsys.readouterr().out.split("\n")
+    names = [line.split("  ")[0].strip() for line in capsys.readouterr().out.split("\n")]
     assert "review_ratings" in names and "stream dedup_lines" in names
     assert set(jobs()) >= {"warehouse_daily_load", "lake_report_export", "satisfactory_score"}
 
