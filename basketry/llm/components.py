@@ -1,0 +1,37 @@
+"""Connected components of a graph of links, by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``id`` and ``label``, the smallest id of its component, for every id in
+    ``links`` (columns ``a`` and ``b``) but the smallest ones themselves.
+
+    Each round ties the larger neighbours of every node to its smallest
+    neighbour, then its smaller ones.  Rounds are few (they grow with the
+    logarithm of the number of nodes) and end when the links stay as they are.
+    Links never leave the executors; each round's are checkpointed.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct()
+    state = None
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == state:
+            return edges.select(F.col("u").alias("id"), F.col("v").alias("label"))
+        state = now
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("v", "u"))
+    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
+    return both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+    moved = edges.join(lowest, "u").filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return moved.union(lowest.select("u", "low")).distinct()
