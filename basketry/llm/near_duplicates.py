@@ -160,6 +160,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     shared = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
     buckets = buckets.join(shared, "bucket").withColumn("label", F.col("id")).checkpoint()
 
+    # Most texts share no bucket with another: only the others move again.
+    met = buckets.select(F.col("id").alias("doc_id")).distinct()
+    texts = texts.join(met, "doc_id", "left_semi").checkpoint()
     labels, turn = None, 0
     while True:
         new = similarities(candidates(buckets, turn), texts).filter(F.col("similarity") >= threshold)
