@@ -23,19 +23,19 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from basketry.llm.arrow import python_column
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 1 << 12
-MEMO_PARTS = 1 << 19
+MEMO_PARTS = 1 << 18
 
 # White space, then other characters.  Python counts the separators 1C to 1F as
 # white space, the split pattern does not.
@@ -110,20 +110,6 @@ def _vocabulary(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _with_binary(df: DataFrame, source: str, name: str, convert) -> DataFrame:
-    """``df`` with a binary column made from ``source`` value by value."""
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = convert()
-        for part in parts:
-            made = pa.array([apply(v) for v in part.column(source).to_pylist()], pa.binary())
-            rest = {c: part.column(c) for c in part.schema.names if c != name}
-            yield pa.RecordBatch.from_pydict(rest | {name: made})
-
-    fields = [f for f in df.schema.fields if f.name != name]
-    return df.mapInArrow(batches, T.StructType([*fields, T.StructField(name, T.BinaryType())]))
-
-
 def encode(docs: DataFrame, ranks_path: str | None = None, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of ``text`` as packed little-endian
     unsigned 32-bit integers, without special tokens.
@@ -136,9 +122,9 @@ def encode(docs: DataFrame, ranks_path: str | None = None, leaf_chars: int = LEA
 
     def convert():
         codec = _codec(lines.value, leaf_chars)
-        return lambda text: codec.encode(text or "")
+        return lambda texts: [codec.encode(text or "") for text in texts.to_pylist()]
 
-    return _with_binary(docs, "text", "token_ids", convert)
+    return docs.withColumn("token_ids", python_column("text", T.BinaryType(), convert))
 
 
 def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -147,6 +133,6 @@ def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def convert():
         codec = _codec(lines.value, LEAF_CHARS)
-        return lambda ids: codec.decode(np.frombuffer(ids or b"", "<u4").tolist())
+        return lambda rows: [codec.decode(np.frombuffer(ids or b"", "<u4").tolist()) for ids in rows.to_pylist()]
 
-    return _with_binary(tokens, "token_ids", "decoded", convert)
+    return tokens.withColumn("decoded", python_column("token_ids", T.BinaryType(), convert))

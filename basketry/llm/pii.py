@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+
+from basketry.llm.arrow import python_column
 
 KINDS = ("email", "ip", "card", "phone")
 FIELD_KINDS = ("ip", "card", "phone")
@@ -272,13 +273,21 @@ def find(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     start, end (code points, end exclusive) and whether a pattern found them, in
     order of start and then kind.  A NULL text is empty.  An existing ``pii`` is
     replaced."""
-    return _mapped(docs, "pii", T.ArrayType(SPAN), lambda text: _rows(all_spans(text or "", weights)))
+
+    def spans(texts: pa.Array) -> list:
+        return [_rows(all_spans(text or "", weights)) for text in texts.to_pylist()]
+
+    return docs.withColumn("pii", python_column("text", T.ArrayType(SPAN), lambda: spans))
 
 
 def redact(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` with each stretch of personal data in ``text`` replaced by its kind
     in capitals and brackets.  Overlapping spans become one, named for the first."""
-    return _mapped(docs, "text", T.StringType(), lambda text: text and redacted(text, all_spans(text, weights)))
+
+    def cleaned(texts: pa.Array) -> list:
+        return [text and redacted(text, all_spans(text, weights)) for text in texts.to_pylist()]
+
+    return docs.withColumn("text", python_column("text", T.StringType(), lambda: cleaned))
 
 
 def redacted(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
@@ -292,16 +301,3 @@ def redacted(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
 
 def _rows(spans: list[tuple[int, int, int, bool]]) -> list[dict]:
     return [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": base} for a, k, b, base in spans]
-
-
-def _mapped(docs: DataFrame, name: str, kind: T.DataType, change) -> DataFrame:
-    """``docs`` with column ``name`` made from ``text``."""
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            made = pa.array([change(text) for text in part.column("text").to_pylist()], to_arrow_type(kind))
-            yield pa.RecordBatch.from_pydict({c: part.column(c) for c in part.schema.names} | {name: made})
-
-    fields = [T.StructField(f.name, kind if f.name == name else f.dataType) for f in docs.schema.fields]
-    if name not in docs.columns:
-        fields.append(T.StructField(name, kind))
-    return docs.mapInArrow(batches, T.StructType(fields))

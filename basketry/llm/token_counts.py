@@ -12,16 +12,17 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.llm.arrow import python_column
 from basketry.llm.words import WORD
 
-MEMO_WORDS = 1 << 19
-SLICE_CHARS = 1 << 22
+MEMO_WORDS = 1 << 18
 WORD_START = "▁"
 
 _WORD = re.compile(WORD)
@@ -88,40 +89,25 @@ class Counter(dict):
             before = text
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[list[str]]]:
-    words, size = [], 0
-    for text in texts:
-        words.append(_WORD.findall(text or ""))
-        size += len(text or "")
-        if size > SLICE_CHARS:
-            yield words
-            words, size = [], 0
-    yield words
-
-
 def count_tokens(docs: DataFrame, scores: dict[str, float] | None = None) -> DataFrame:
     """``docs`` with ``n_words`` and ``n_tokens`` of ``text``, replacing columns
     so named.  NULL and blank texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(piece_scores() if scores is None else scores)
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         known = Counter(shared.value)
-        for part in parts:
-            n_words: list[int] = []
-            n_tokens: list[int] = []
-            for texts in _slices(part.column("text").to_pylist()):
-                new = set().union(*texts).difference(known)
-                if len(known) + len(new) > MEMO_WORDS:
-                    known.clear()
-                    new = set().union(*texts)
-                known.learn(new)
-                n_words += map(len, texts)
-                n_tokens += [sum(map(known.__getitem__, words)) for words in texts]
-            kept = {c: part.column(c) for c in part.schema.names if c not in ("n_words", "n_tokens")}
-            yield pa.RecordBatch.from_pydict(
-                kept | {"n_words": pa.array(n_words, pa.int64()), "n_tokens": pa.array(n_tokens, pa.int64())}
-            )
-
-    fields = [f for f in docs.schema.fields if f.name not in ("n_words", "n_tokens")]
-    added = [T.StructField(n, T.LongType()) for n in ("n_words", "n_tokens")]
-    return docs.mapInArrow(batches, T.StructType(fields + added))
+
+        def count(texts: pa.Array) -> list[dict[str, int]]:
+            words = [_WORD.findall(text or "") for text in texts.to_pylist()]
+            new = set().union(*words).difference(known)
+            if len(known) + len(new) > MEMO_WORDS:
+                known.clear()
+                new = set().union(*words)
+            known.learn(new)
+            return [{"words": len(w), "tokens": sum(map(known.__getitem__, w))} for w in words]
+
+        return count
+
+    counts = T.StructType([T.StructField("words", T.LongType()), T.StructField("tokens", T.LongType())])
+    counted = docs.withColumn("_counts", python_column("text", counts, start))
+    return counted.withColumns({"n_words": F.col("_counts.words"), "n_tokens": F.col("_counts.tokens")}).drop("_counts")

@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketry.llm.arrow import python_column
 from basketry.llm.text_hash import LETTERS, Words, chunks, mix
 
 PREFIX_BYTES = (4, 5, 6)
@@ -203,26 +205,23 @@ def score(docs: DataFrame, index: Index, k: int = 15) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         index = shared.value
-        for part in parts:
-            scores = np.full(part.num_rows, index.silent_rate)
-            evidence: list[list[int]] = [[]] * part.num_rows
-            for at, n_texts, text, term, count in _counts(part.column("_lower"), index.vocabulary):
+
+        def rate(texts: pa.Array) -> list[dict]:
+            rows = [{"score": index.silent_rate, "evidence": []} for _ in range(len(texts))]
+            for at, n_texts, text, term, count in _counts(texts, index.vocabulary):
                 ends = np.searchsorted(text, np.arange(n_texts + 1))
                 for i in np.unique(text):
                     own = slice(ends[i], ends[i + 1])
                     found, cosines = index.nearest(term[own], _unit(count[own], index.idf[term[own]]), k)
                     votes = cosines**2
-                    scores[at + i] = (votes @ index.toxic[found] + 0.1 * index.base_rate) / (votes.sum() + 0.1)
-                    evidence[at + i] = index.ids[found].tolist()
-            kept = {c: part.column(c) for c in part.schema.names if c != "_lower"}
-            yield pa.RecordBatch.from_pydict(
-                kept | {"score": np.clip(scores, 0, 1), "evidence": pa.array(evidence, pa.list_(pa.int64()))}
-            )
+                    share = (votes @ index.toxic[found] + 0.1 * index.base_rate) / (votes.sum() + 0.1)
+                    rows[at + i] = {"score": min(max(float(share), 0.0), 1.0), "evidence": index.ids[found].tolist()}
+            return rows
 
-    rest = docs.drop("score", "evidence")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
-    return rest.withColumn("_lower", F.lower("text")).mapInArrow(
-        batches, f"{schema}, score double, evidence array<long>"
-    )
+        return rate
+
+    kind = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(T.LongType()))])
+    rated = docs.withColumn("_lower", F.lower("text")).withColumn("_rated", python_column("_lower", kind, start))
+    return rated.withColumns({"score": F.col("_rated.score"), "evidence": F.col("_rated.evidence")}).drop("_lower", "_rated")
