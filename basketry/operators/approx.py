@@ -93,11 +93,11 @@ def approx_frequent_values(df: DataFrame, column: str = "review", min_fraction:
     )
 
 
-def stratified_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def stratified_sample(lines: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """An independent Bernoulli(``fraction``) sample within every category.
 
-    The draw depends only on the seed and the row's position in its input
-    partition, never on its values.
+    Every call draws anew unless the caller gives a ``seed``, which fixes the
+    draw for rows that stand in the same places.
     """
     labelled = lines.select("source_file", "line_no", product_category("product_id").alias("product_category"))
-    return labelled.where(F.rand(seed) < F.lit(fraction))
+    return labelled.where((F.rand() if seed is None else F.rand(seed)) < F.lit(fraction))

@@ -36,8 +36,8 @@ HEADER_NAMES = {
 WHOLE_COLUMNS = ("customer_id", "product_id", "quantity")
 DECIMAL_COLUMNS = ("product_price", "total_price", "rating")
 
-# A comma is a separator when an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while a line is split; no character has this code.
+_SEPARATOR = "\uffff"
 _WHOLE = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _RUN_DATE = r"run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -48,8 +48,16 @@ def strip_line_end(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of one line (quotes still on)."""
-    return F.split(line, _SEPARATOR, -1)
+    """CSV fields of one line (quotes still on).
+
+    Quotes cut the line into pieces that lie outside and inside quotes in turn,
+    so the commas of every other piece separate fields.
+    """
+    pieces = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_SEPARATOR))).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, '"'), _SEPARATOR, -1)
 
 
 def unquote(field: Column) -> Column:

@@ -6,6 +6,8 @@ rather than assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from basketry.plans.loads import latest_run_date
 from basketry.schemas import FACT_SCHEMA, RAW_COLUMNS
 from basketry.session import new_work_dir
 from basketry.sources import csv_files
-from basketry.sources.tables import csv_lines, ensure_parallel, lake_export, purchase_facts, purchase_lines
+from basketry.sources.tables import csv_lines, lake_export, purchase_facts, purchase_lines
 
 
 def export_csv_single_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +76,11 @@ FROM r
 """
 
 
-def load_daily_partition(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest landing day's raw rows as a typed table; a day without
-    landed lines is an error."""
+def load_daily_partition(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """One landing day's raw rows as a typed table, by default the latest
+    day's; a day without landed lines is an error."""
     lines = purchase_lines(spark, folder)
-    day = latest_run_date(lines)
+    day = run_date or latest_run_date(lines)
     rows = lines.where(F.col("run_date") == F.lit(day))
     if rows.isEmpty():
         raise FileNotFoundError(f"no landed lines for run_date {day}")
@@ -128,7 +130,7 @@ FROM lake_export
 def csv_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Parse newly landed CSV text into typed raw rows; rejected files and
     lines go to a quarantine, accepted rows are landed by run_date."""
-    text = ensure_parallel(csv_lines(spark, folder))
+    text = csv_lines(spark, folder)
     root = new_work_dir(spark, "csv-landing")
     # Parse once; the quarantine, the landed rows and the result all read
     # the parsed lines back instead of parsing the text again.

@@ -49,12 +49,18 @@ def morning_after(run_date: dt.date) -> dt.datetime:
     return dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
 
 
-def open_warehouse(spark: SparkSession, facts: DataFrame, root: str | None = None) -> str:
+def open_warehouse(
+    spark: SparkSession, facts: DataFrame, root: str | None = None, buckets: int | None = None
+) -> str:
     """A new warehouse database holding ``facts`` as its fact table, plus
-    empty report tables and the views.  Returns the database name."""
+    empty report tables and the views.  Returns the database name.
+
+    Merges run in as many tasks as the fact table has ``buckets``, by default
+    the session's number of shuffle partitions."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     db = f"basketry_{uuid.uuid4().hex[:12]}"
     root = root or new_work_dir(spark, "warehouse")
-    warehouse.create_tables(spark, db, root)
+    warehouse.create_tables(spark, db, root, buckets=buckets)
     warehouse.replace_table(spark, facts, f"{db}.{FACTS}")
     warehouse.create_views(spark, db)
     return db
@@ -116,23 +122,27 @@ def daily_load(
     return spark.table(f"{db}.{FACTS}")
 
 
-def warehouse_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the latest landing day, upserting by customer; returns the fact
+def warehouse_daily_load(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Load one landing day, by default the latest, upserting by customer; returns the fact
     table afterwards."""
     lines = purchase_lines(spark, folder)
-    run_date = latest_run_date(lines)
+    run_date = run_date or latest_run_date(lines)
     db = open_warehouse(spark, purchase_facts(spark, folder))
-    return daily_load(spark, db, lines, run_date, morning_after(run_date))
+    return daily_load(spark, db, lines, run_date, as_of or morning_after(run_date))
 
 
-def upsert_by_purchase_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the latest landing day keyed by (customer, product, purchase
+def upsert_by_purchase_key(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Load one landing day, by default the latest keyed by (customer, product, purchase
     date), so repeat purchases are kept; returns the fact table afterwards."""
     lines = purchase_lines(spark, folder)
-    run_date = latest_run_date(lines)
+    run_date = run_date or latest_run_date(lines)
     db = open_warehouse(spark, purchase_facts(spark, folder))
     return daily_load(
-        spark, db, lines, run_date, morning_after(run_date), keys=("customer_id", "product_id", "purchase_date")
+        spark, db, lines, run_date, as_of or morning_after(run_date), keys=("customer_id", "product_id", "purchase_date")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.categories import category_case_sql
 from basketry.operators import analytics, approx, cleaning, models
+from basketry.plans.loads import latest_run_date
 from basketry.sources.tables import purchase_facts, purchase_lines
 
 _CATEGORY = category_case_sql("product_id")
@@ -325,7 +326,8 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next four weeks' revenue per category from a linear trend."""
-    return models.category_sales_forecast(_purchases(spark, folder))
+    last_day = latest_run_date(purchase_lines(spark, folder))
+    return models.category_sales_forecast(_purchases(spark, folder), last_day)
 
 
 def rating_recommender(spark: SparkSession, folder: str) -> DataFrame:

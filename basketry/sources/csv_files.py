@@ -74,11 +74,12 @@ def land_daily_partition(df: DataFrame, root: str, run_date_col: str = "run_date
 
     Dynamic partition overwrite replaces exactly the days present in ``df``:
     relanding one day leaves every other day's folder untouched.  Rows are
-    clustered by day first so each day is written by few tasks.
+    clustered by day; adaptive execution splits a large day over several tasks
+    and so into several files.
     """
     (
         df.select(run_date_col, *RAW_COLUMNS)
-        .repartition(run_date_col)
+        .hint("rebalance", run_date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)

@@ -16,21 +16,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def ensure_parallel(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned scan over the cluster's cores.
-
-    A small table stored as one file with one row group scans as a single
-    task, which then does all row-level work alone.  When a scan has fewer
-    partitions than the default parallelism it is redistributed round robin;
-    a large table already has many partitions and is left as is.  Worth it
-    only before CPU-heavy row work such as parsing text.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily scan one stored table; filters and projections reach the scan."""
     return spark.read.parquet(table_path(folder, name))

@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from basketry.operators import csv_text
 from basketry.operators.csv_text import file_headers, parse_landed_csv, run_date_of_path
 
 # Made-up landed files for the test.
@@ -61,3 +64,11 @@ def test_run_date_from_path(spark):
     df = spark.createDataFrame([("landing/run_date=2024-01-02/a.csv",), ("elsewhere/a.csv",)], "p string")
     got = [r[0] for r in df.select(run_date_of_path(df.p)).collect()]
     assert str(got[0]) == "2024-01-02" and got[1] is None
+
+
+def test_stray_and_many_quotes(spark):
+    # Made-up lines: a lone quote at the end, and twenty thousand doubled ones.
+    lines = ['1,2,a 5" cup', '1,"' + '""' * 20_000 + ',x",3']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    fields = [r[0] for r in rows.select(csv_text.split_fields(F.col("line"))).collect()]
+    assert [len(f) for f in fields] == [3, 3]

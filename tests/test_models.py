@@ -3,6 +3,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from basketry.operators import models
 from basketry.plans import purchases
 from tests.oracle import duck
 
@@ -30,16 +31,32 @@ def test_forecast_matches_least_squares(spark, small_dir, odd_dir, which):
     for cat, week, revenue in duck(folder).sql(sql).fetchall():
         weekly.setdefault(cat, {})[week] = revenue
     for cat, series in weekly.items():
-        last = max(series)
-        t = np.arange(-25, 1, dtype=float)
+        # The landing days end on a Sunday, which completes its week.
+        last = dt.date(2023, 12, 25)
+        first = min(series)
+        if first > last:
+            assert (cat, 1) not in got
+            continue
+        t = np.arange(-((last - first).days // 7), 1, dtype=float)
         y = np.array([series.get(last + dt.timedelta(days=7 * int(i)), 0.0) for i in t])
-        slope, intercept = np.polyfit(t, y, 1)
+        slope, intercept = np.polyfit(t, y, 1) if len(t) > 1 else (0.0, y[0])
         for h in range(1, 5):
             week, value = got[(cat, h)]
             assert week == last + dt.timedelta(days=7 * h)
             assert value == pytest.approx(intercept + slope * h, rel=1e-6, abs=1e-6)
 
 
+def test_forecast_of_held_out_weeks(spark):
+    # Made-up revenue that grows by ten a week, with one order dated far ahead.
+    first = dt.date(2023, 1, 2)
+    rows = [("Beauty", first + dt.timedelta(days=7 * w), float(100 + 10 * w)) for w in range(40)]
+    rows.append(("Beauty", dt.date(2025, 6, 1), 5.0))
+    table = spark.createDataFrame(rows, "product_category string, purchase_day date, total_price double")
+    last_day = first + dt.timedelta(days=7 * 30 - 1)
+    got = {r.week_start: r.forecast_revenue for r in models.category_sales_forecast(table, last_day).collect()}
+    assert got == {day: pytest.approx(revenue) for _, day, revenue in rows[30:34]}
+
+
 def test_recommender_recovers_held_out_preferences(spark):
     from pyspark.sql import functions as F
 

@@ -5,6 +5,7 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
 
 from basketry.plans import loads
 from basketry.schemas import FACT_SCHEMA
@@ -157,6 +158,36 @@ def test_incremental_ingest_equals_day_by_day_loads(spark):
     assert logged == {r[0] for r in LINES}
 
 
+@pytest.mark.parametrize("stop", ["replace_table", "log"])
+def test_ingest_is_the_same_for_any_batch_size_and_after_a_stop(spark, monkeypatch, stop):
+    as_of = dt.datetime(2023, 4, 1)
+    no_log = spark.createDataFrame([], "source_file string, run_date date, loaded_at timestamp, status string")
+
+    def state(files_per_trigger, fail=False):
+        root, out, log = new_work_dir(spark, "landing"), new_work_dir(spark, "ingest"), new_work_dir(spark, "log")
+        # Each line lands as a file of its own, so days are split over batches.
+        for line in LINES:
+            frame = spark.createDataFrame([line], LANDED_LINE_SCHEMA)
+            frame.write.mode("append").partitionBy("run_date").parquet(root)
+        ingest.start_load_log(no_log, log)
+        db = loads.open_warehouse(spark, spark.createDataFrame([], FACT_SCHEMA))
+        run = lambda: ingest.incremental_ingest(spark, root, db, log, out, as_of, files_per_trigger)
+        if fail:
+            with monkeypatch.context() as patch:
+                if stop == "log":
+                    patch.setattr(ingest.uuid, "uuid5", lambda *_: 1 / 0)
+                else:
+                    patch.setattr(ingest.warehouse, "replace_table", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    run()
+        facts = sorted((tuple(r) for r in run().collect()), key=_order)
+        logged = sorted(r.source_file for r in ingest.read_load_log(spark, log).collect())
+        rejected = spark.read.parquet(f"{out}/quarantine").count()
+        return facts, sorted(set(logged)), rejected
+
+    assert state(1) == state(100) == state(3, fail=True)
+
+
 def test_streams_over_an_empty_landing_root(spark):
     empty = new_work_dir(spark, "empty-landing")
     # A landing root with one day folder but no data files of interest yet.
