@@ -147,7 +147,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     ``docs`` needs unique ``doc_id`` and ``text``; further columns are ignored.
     Equal texts, NULL counted as empty, are always one class.  Different texts
     are linked if their similarity is at least ``threshold``.  With the default
-    bands a pair at 0.8 becomes a candidate with a chance of 0.9996.
+    bands a pair at 0.8 meets in a bucket with a chance of 0.9996.  In a bucket
+    that holds several classes only some of their members are compared in each
+    round, so among many texts that are all nearly similar enough a link can
+    stay unseen and a class stay split.
     """
     texts = docs.select("doc_id", "text")
     keyed = band_keys(texts, bands, rows).checkpoint()
