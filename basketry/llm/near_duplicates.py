@@ -8,9 +8,9 @@ a slot with a chance equal to their probability Jaccard similarity.
 
 Slots are grouped into bands.  Texts that agree in a whole band are candidates,
 and the similarity of candidates is computed exactly from their whole texts.
-Within a group of candidates each is compared with one hub, not all with all.
-Groups that still hold several classes meet again around other hubs until a
-round finds no further link.
+Within a group of candidates each is compared with hubs, not all with all.
+Groups that still hold several classes meet again around other hubs, whole and
+in parts that agree in two bands, until rounds find no further link.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from basketry.llm.text_hash import chunks, mix
 BANDS = 20
 ROWS = 5
 THRESHOLD = 0.8
+#: Rounds end after so many in a row without a new link.
+IDLE_ROUNDS = 2
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOT = np.uint64(0xD1B54A32D192ED03)
@@ -126,14 +128,41 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.mapInArrow(batches, "a long, b long, similarity double")
 
 
+def finer(buckets: DataFrame, bands: int, turn: int) -> DataFrame:
+    """Parts of buckets: texts that also agree in a second band, at a distance
+    from the first that ``turn`` sets.
+
+    Texts just below the threshold fill large buckets around those above it.
+    They agree in few bands, so the parts hold far fewer of them.
+    """
+    held = F.map_from_entries(F.collect_list(F.struct("band", "bucket")))
+    second = F.element_at("held", (F.col("band") + 1 + (turn - 1) % (bands - 1)) % bands)
+    return (
+        buckets.groupBy("id", "label")
+        .agg(held.alias("held"))
+        .select("id", "label", "held", F.explode("held").alias("band", "bucket"))
+        .select("id", "label", F.xxhash64("bucket", second).alias("bucket"), second.alias("second"))
+        .filter("second is not null")
+        .drop("second")
+    )
+
+
 def candidates(buckets: DataFrame, turn: int) -> DataFrame:
     """Pairs of ids to compare: in every bucket one member of each class, all
-    against one hub.  Another ``turn`` takes other members and hubs."""
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    picked = buckets.groupBy("bucket", "label").agg(F.min(F.struct(order.alias("order"), "id")).alias("pick"))
-    hubs = picked.groupBy("bucket").agg(F.min("pick").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    against two hubs, of which one is from the bucket's largest class.
+
+    The first turn takes the least ids, so that buckets share their pairs.  Every
+    other ``turn`` draws members anew in each bucket: a text then meets many
+    members of a large class, of which it may resemble only some.
+    """
+    order = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
+    picked = buckets.groupBy("bucket", "label").agg(
+        F.min(F.struct(order.alias("order"), "id")).alias("pick"), F.count("*").alias("members")
+    )
+    largest = F.max_by("pick", F.struct("members", "pick")) if turn else F.min("pick")
+    hubs = picked.groupBy("bucket").agg(F.array_distinct(F.array(F.min("pick"), largest)).alias("hubs"), F.count("*").alias("n"))
     return (
-        picked.join(hubs, "bucket")
+        picked.join(hubs.filter("n > 1").select("bucket", F.explode("hubs").alias("hub")), "bucket")
         .filter("pick.id <> hub.id")
         .select(F.least("hub.id", "pick.id").alias("a"), F.greatest("hub.id", "pick.id").alias("b"))
         .distinct()
@@ -149,15 +178,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     are linked if their similarity is at least ``threshold``.  With the default
     bands a pair at 0.8 meets in a bucket with a chance of 0.9996.  In a bucket
     that holds several classes only some of their members are compared in each
-    round, so among many texts that are all nearly similar enough a link can
-    stay unseen and a class stay split.
+    round.  So among many texts that are all nearly similar enough a rare link
+    can stay unseen and a class stay split.
     """
     texts = docs.select("doc_id", "text")
     keyed = band_keys(texts, bands, rows).checkpoint()
     copies = keyed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = (
         copies.select("id", F.posexplode("bands").alias("band", "key"))
-        .select("id", F.xxhash64("band", "key").alias("bucket"))
+        .select("id", "band", F.xxhash64("band", "key").alias("bucket"))
         .checkpoint()
     )
     shared = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
@@ -166,18 +195,23 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     # Most texts share no bucket with another: only the others move again.
     met = buckets.select(F.col("id").alias("doc_id")).distinct()
     texts = texts.join(met, "doc_id", "left_semi").checkpoint()
-    labels, turn = None, 0
-    while True:
-        new = similarities(candidates(buckets, turn), texts).filter(F.col("similarity") >= threshold)
+    labels, turn, idle = None, 0, 0
+    while idle < IDLE_ROUNDS and not buckets.isEmpty():
+        groups = buckets.select("id", "label", "bucket")
+        if turn and bands > 1:
+            groups = groups.union(finer(buckets, bands, turn))
+        new = similarities(candidates(groups, turn), texts).filter(F.col("similarity") >= threshold)
         new = new.select("a", "b").checkpoint()
+        turn += 1
         if new.isEmpty():
-            break
+            idle += 1
+            continue
+        idle = 0
         links = new.union(labels.select("id", "label")) if labels is not None else new
         labels = components(links)
         current = buckets.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         mixed = current.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         buckets = current.join(mixed.filter("low < high").select("bucket"), "bucket").checkpoint()
-        turn += 1
     first = copies.select("digest", "id")
     if labels is not None:
         first = first.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("id"))

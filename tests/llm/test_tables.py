@@ -42,6 +42,23 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_among_many_texts_near_the_threshold(spark):
+    draw = random.Random(8)
+    rows = [text(draw, 200)]
+    while len(rows) < 150:
+        rows.append(edited(draw, draw.choice(rows), draw.choice([4, 6, 9])))
+    runs = [{tuple(row[i : i + 5]) for i in range(len(row) - 4)} for row in rows]
+    label = list(range(len(rows)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 10 < len(set(label)) < 140
+    docs = spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(label))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.id: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
