@@ -8,9 +8,14 @@ a slot with a chance equal to their probability Jaccard similarity.
 
 Slots are grouped into bands.  Texts that agree in a whole band are candidates,
 and the similarity of candidates is computed exactly from their whole texts.
-Within a group of candidates each is compared with hubs, not all with all.
-Groups that still hold several classes meet again around other hubs, whole and
-in parts that agree in two bands, until rounds find no further link.
+Within a group of candidates each is first compared with hubs, not all with all.
+That joins most of a large class in a few rounds.  An exact join then finds every
+link left in groups that still hold several classes.
+
+The join rests on two bounds.  Let texts share all but ``u`` and ``v`` of their
+weight.  Then their similarity is at most ``(1 - u) * (1 - v) / (1 - u * v)``.  So
+at a threshold of 0.8 neither ``u`` nor ``v`` exceeds 0.2, and the rarest run that
+both share is among the rarest runs of each that make up just over 0.2 of its weight.
 """
 
 from __future__ import annotations
@@ -29,8 +34,12 @@ from basketry.llm.text_hash import chunks, mix
 BANDS = 20
 ROWS = 5
 THRESHOLD = 0.8
-#: Rounds end after so many in a row without a new link.
-IDLE_ROUNDS = 2
+#: Rounds around hubs before the exact join.
+HUB_ROUNDS = 3
+#: Texts that share a rare run are compared in blocks of about so many.
+BLOCK = 256
+#: What rounding may add to or take from a bound.
+SLACK = 1e-5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOT = np.uint64(0xD1B54A32D192ED03)
@@ -169,6 +178,122 @@ def candidates(buckets: DataFrame, turn: int) -> DataFrame:
     )
 
 
+def rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest runs of each text (``id``, ``label``, ``text``) that another
+    class holds too, up to the first after more than ``1 - threshold`` of its weight.
+
+    ``runs`` has them by rarity, as numbers in the same order for all texts, and
+    ``shares`` their shares of the text's weight.  ``own`` is the share of the runs
+    that no other class holds.  Texts without such runs are left out.
+    """
+
+    def weighed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ids, labels = part.column("id").to_numpy(), part.column("label").to_numpy()
+            for at, words in chunks(part.column("text")):
+                text, hashes, counts = weighted_runs(*words.shingles())
+                share = counts / np.bincount(text, counts, words.n_texts)[text]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": ids[at + text],
+                        "label": labels[at + text],
+                        "run": hashes.view(np.int64),
+                        "share": share.astype(np.float32),
+                    }
+                )
+
+    runs = texts.select("id", "label", "text").mapInArrow(weighed, "id long, label long, run long, share float").checkpoint()
+    spread = (
+        runs.groupBy("run")
+        .agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .filter("low < high")
+        # How many hold the run comes first, then 32 bits of its hash.
+        .select("run", (F.shiftleft(F.least("n", F.lit(2**31 - 1)), 32) + F.shiftrightunsigned("run", 32)).alias("place"))
+    )
+    held = runs.join(spread, "run").groupBy("id", "label").agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("held"))
+
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            own, places, shares = [], [], []
+            for row in part.column("held"):
+                place, share = (row.values.field(i).to_numpy() for i in (0, 1))
+                rest = max(1 - float(share.sum(dtype=float)), 0.0)
+                before = rest + np.cumsum(share, dtype=float) - share
+                n = int(np.searchsorted(before, 1 - threshold + SLACK, "right"))
+                own.append(rest)
+                places.append(place[:n])
+                shares.append(share[:n])
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": part.column("id"),
+                    "label": part.column("label"),
+                    "own": pa.array(own, pa.float64()),
+                    "runs": pa.array(places, pa.list_(pa.int64())),
+                    "shares": pa.array(shares, pa.list_(pa.float32())),
+                }
+            )
+
+    return held.mapInArrow(cut, "id long, label long, own double, runs array<long>, shares array<float>").filter("size(runs) > 0")
+
+
+def possible(run: int, block: np.ndarray, label: np.ndarray, own: np.ndarray, runs: list, shares: list, threshold: float) -> tuple:
+    """Positions of the pairs of texts that can reach ``threshold`` and share no
+    rarer run than ``run``.  Texts of two blocks are compared across them only."""
+    n = len(runs)
+    size = np.array([len(r) for r in runs])
+    text, every = np.repeat(np.arange(n), size), np.concatenate(runs)
+    known, column, holders = np.unique(every, return_inverse=True, return_counts=True)
+    weight = np.concatenate(shares)
+    shared, rarer = np.zeros((n, n), np.float32), np.zeros((n, n), bool)
+    for columns in np.array_split(np.flatnonzero(holders > 1), 1 + len(known) // 4096):
+        at = np.full(len(known), -1)
+        at[columns] = np.arange(len(columns))
+        here = at[column] >= 0
+        shape = np.zeros((n, len(columns)), np.float32)
+        shape[text[here], at[column[here]]] = weight[here]
+        holds = (shape > 0).astype(np.float32)
+        shared += shape @ holds.T
+        first = holds[:, known[columns] < run]
+        rarer |= first @ first.T > 0
+    last = np.array([r[-1] for r in runs])
+    apart = np.empty((n, n))
+    for i in range(n):
+        sums = np.concatenate([[0.0], np.cumsum(shares[i], dtype=float)])
+        apart[i] = own[i] + sums[np.searchsorted(runs[i], last, "right")] - shared[i]
+    apart = np.clip(apart, 0.0, 1 - SLACK)
+    limit = (1 - apart) * (1 - apart.T) / (1 - apart * apart.T)
+    fits = (limit >= threshold - SLACK) & ~rarer & (label[:, None] != label)
+    if block.min() < block.max():
+        fits &= block[:, None] != block
+    return np.nonzero(np.triu(fits, 1))
+
+
+def remaining(texts: DataFrame, threshold: float) -> DataFrame:
+    """Every pair ``a``, ``b`` of different classes that can reach ``threshold``.
+
+    Texts that share a rare run meet.  Where many do they are dealt to blocks, and
+    each two blocks meet on their own.
+    """
+    rare = rare_runs(texts, threshold).checkpoint()
+    held = rare.select("*", F.explode("runs").alias("run"))
+    groups = held.groupBy("run").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    dealt = held.join(groups.filter("n > 1"), "run").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = met.groupBy("run", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("id", "label", "block", "own", "runs", "shares")).alias("texts")
+    )
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for run, cell in zip(part.column("run").to_pylist(), part.column("texts"), strict=True):
+                ids, label, block, own = (cell.values.field(i).to_numpy() for i in range(4))
+                runs, shares = ([x.values.to_numpy() for x in cell.values.field(i)] for i in (4, 5))
+                i, j = possible(run, block, label, own, runs, shares, threshold)
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+
+    return cells.select("run", "texts").mapInArrow(batches, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``doc_id`` and ``class_id`` for every document: the smallest id among
     those it is linked to, directly or through others.
@@ -176,10 +301,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     ``docs`` needs unique ``doc_id`` and ``text``; further columns are ignored.
     Equal texts, NULL counted as empty, are always one class.  Different texts
     are linked if their similarity is at least ``threshold``.  With the default
-    bands a pair at 0.8 meets in a bucket with a chance of 0.9996.  In a bucket
-    that holds several classes only some of their members are compared in each
-    round.  So among many texts that are all nearly similar enough a rare link
-    can stay unseen and a class stay split.
+    bands a pair at 0.8 meets in a bucket with a chance of 0.9996, and no link
+    between texts that meet is missed.
     """
     texts = docs.select("doc_id", "text")
     keyed = band_keys(texts, bands, rows).checkpoint()
@@ -195,23 +318,27 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     # Most texts share no bucket with another: only the others move again.
     met = buckets.select(F.col("id").alias("doc_id")).distinct()
     texts = texts.join(met, "doc_id", "left_semi").checkpoint()
-    labels, turn, idle = None, 0, 0
-    while idle < IDLE_ROUNDS and not buckets.isEmpty():
-        groups = buckets.select("id", "label", "bucket")
-        if turn and bands > 1:
-            groups = groups.union(finer(buckets, bands, turn))
-        new = similarities(candidates(groups, turn), texts).filter(F.col("similarity") >= threshold)
-        new = new.select("a", "b").checkpoint()
-        turn += 1
+    labels = None
+    for turn in range(HUB_ROUNDS + 1):
+        if buckets.isEmpty():
+            break
+        if turn < HUB_ROUNDS:
+            groups = buckets.select("id", "label", "bucket")
+            if turn and bands > 1:
+                groups = groups.union(finer(buckets, bands, turn))
+            pairs = candidates(groups, turn)
+        else:
+            mixed = buckets.select("id", "label").distinct()
+            pairs = remaining(mixed.join(texts.withColumnRenamed("doc_id", "id"), "id"), threshold).checkpoint()
+        new = similarities(pairs, texts).filter(F.col("similarity") >= threshold).select("a", "b").checkpoint()
         if new.isEmpty():
-            idle += 1
             continue
-        idle = 0
         links = new.union(labels.select("id", "label")) if labels is not None else new
         labels = components(links)
-        current = buckets.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        mixed = current.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        buckets = current.join(mixed.filter("low < high").select("bucket"), "bucket").checkpoint()
+        if turn < HUB_ROUNDS:
+            current = buckets.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+            spread = current.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+            buckets = current.join(spread.filter("low < high").select("bucket"), "bucket").checkpoint()
     first = copies.select("digest", "id")
     if labels is not None:
         first = first.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("id"))

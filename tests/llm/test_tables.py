@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import components
 from basketry.llm.licenses import scan
-from basketry.llm.near_duplicates import near_duplicates
+from basketry.llm.near_duplicates import near_duplicates, remaining
 from basketry.llm.toxicity import fit, score
 from basketry.llm.url_filters import filter_captures, intervals
 
@@ -59,6 +59,26 @@ def test_links_among_many_texts_near_the_threshold(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(label))
 
 
+def test_links_between_texts_that_no_hub_joins(spark):
+    # Made up for the test: one template with 40 own words each, and few true pairs.
+    draw = random.Random(5)
+    template, rows = text(draw, 400), []
+    for i in range(300):
+        row = list(template)
+        for at in draw.sample(range(400), 16):
+            row[at] = f"own{i}x{at}"
+        rows.append(row)
+    pairs = draw.sample(range(300), 20)
+    for a, b in zip(pairs[::2], pairs[1::2], strict=True):
+        rows[b] = [*rows[a][:200], "edit", *rows[a][201:]]
+    runs = [{tuple(row[i : i + 5]) for i in range(len(row) - 4)} for row in rows]
+    expected = {(i, j) for j in range(300) for i in range(j) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])}
+    docs = spark.createDataFrame([(i, i, " ".join(row)) for i, row in enumerate(rows)], "id long, label long, text string")
+    found = {tuple(r) for r in remaining(docs, 0.8).collect()}
+    assert 10 <= len(expected) < 300 and expected <= found
+    assert len(found) < 2 * len(expected)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.id: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
