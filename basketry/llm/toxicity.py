@@ -61,6 +61,8 @@ class Index:
     toxic: np.ndarray
     vectors: np.ndarray
     bounds: np.ndarray
+    #: How many labelled rows each example stands for, relative to the other label.
+    worth: np.ndarray
     silent_rate: float
     base_rate: float
 
@@ -97,7 +99,9 @@ def fit(
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; NULL rows are left out).
     ``use`` selects the rows to learn from.  At most ``max_examples`` of each
-    label are taken, in the order of a hash of their ids.  A term enters the
+    label are taken, in the order of a hash of their ids.  Where that leaves rows
+    out, each example counts for as many rows of its label as it stands for, so
+    scores follow the share of toxic rows among all labelled ones.  A term enters the
     vocabulary if a likelihood-ratio test ties it to the toxic examples with at
     least ``min_evidence``; the ``max_terms`` strongest stay.  Document
     frequencies come from all of ``docs``.
@@ -105,6 +109,9 @@ def fit(
     known = labels.filter("toxic is not null and doc_id is not null")
     known = known.filter(use) if use is not None else known
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    worth = np.array([max(labelled.get(y, 0) / max_examples, 1.0) for y in (0, 1)])
+    worth /= worth.min()
     picked = [
         known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for y in (0, 1)
     ]
@@ -176,21 +183,23 @@ def fit(
         vectors, "doc_id long, toxic long, terms array<long>, weights array<double>"
     )
     rows = made.collect()
-    silent = [r["toxic"] for r in rows if not r["terms"]]
+    silent = np.array([r["toxic"] for r in rows if not r["terms"]], int)
     rows = sorted((r for r in rows if r["terms"]), key=lambda r: (r["terms"][int(np.argmax(r["weights"]))], r["doc_id"]))
     matrix = np.zeros((len(rows), len(vocabulary)), np.float32)
     for i, r in enumerate(rows):
         matrix[i, r["terms"]] = r["weights"]
+    toxic = np.array([r["toxic"] for r in rows], int)
     blocks = [matrix[i : i + BLOCK].max(axis=0) for i in range(0, len(rows), BLOCK)]
     return Index(
         vocabulary,
         idf,
         np.array([r["doc_id"] for r in rows], np.int64),
-        np.array([r["toxic"] for r in rows], float),
+        toxic.astype(float),
         matrix,
         np.array(blocks, np.float32).reshape(len(blocks), len(vocabulary)),
-        (sum(silent) + 0.1) / (len(silent) + 1),
-        n1 / max(n0 + n1, 1),
+        worth[toxic],
+        float((worth[silent] @ silent + 0.1) / (worth[silent].sum() + 1)),
+        float(n1 * worth[1] / max(n0 * worth[0] + n1 * worth[1], 1)),
     )
 
 
@@ -198,7 +207,7 @@ def score(docs: DataFrame, index: Index, k: int = 15) -> DataFrame:
     """``docs`` with ``score`` and ``evidence``, replacing columns so named.
 
     ``score`` is the share of toxic votes among the ``k`` nearest examples, each
-    weighing the square of its cosine, with the overall share of toxic examples
+    weighing the square of its cosine times the rows it stands for, with the overall share of toxic examples
     as a small further vote.  A text without any term of the vocabulary (empty
     and NULL texts too) gets the share of toxic ones among such examples.
     ``evidence`` lists the ids of the nearest examples, nearest first.
@@ -215,7 +224,7 @@ def score(docs: DataFrame, index: Index, k: int = 15) -> DataFrame:
                 for i in np.unique(text):
                     own = slice(ends[i], ends[i + 1])
                     found, cosines = index.nearest(term[own], _unit(count[own], index.idf[term[own]]), k)
-                    votes = cosines**2
+                    votes = cosines**2 * index.worth[found]
                     share = (votes @ index.toxic[found] + 0.1 * index.base_rate) / (votes.sum() + 0.1)
                     rows[at + i] = {"score": min(max(float(share), 0.0), 1.0), "evidence": index.ids[found].tolist()}
             return rows

@@ -107,6 +107,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert (odd.score < 0.1).all()
 
 
+def test_scores_keep_the_share_of_toxic_rows_when_examples_are_sampled(spark):
+    # Made-up words: "zorg" stands in every toxic text and in 3 of 10 others.
+    rows = [(i, "zorg" if i % 10 == 0 or i // 10 % 10 < 3 else "plain", int(i % 10 == 0)) for i in range(2000)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = fit(rows.drop("toxic"), rows.drop("text"), max_examples=200)
+    found = {r.text: r.score for r in score(rows.select("text").distinct(), index, k=400).collect()}
+    assert abs(index.base_rate - 0.1) < 0.01
+    assert abs(found["zorg"] - 200 / (200 + 540)) < 0.06
+    assert found["plain"] < 0.1
+
+
 def test_block_bounds_leave_out_no_neighbour(spark):
     rows = labelled(spark, 900)
     index = fit(rows.drop("toxic"), rows.drop("text"))
