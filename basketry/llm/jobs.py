@@ -1,8 +1,8 @@
 """Jobs over a folder of tables: each applies one operator to a whole table.
 
-Every job takes a session and the folder that holds ``documents.parquet`` (and
-``labels.parquet`` where it learns from labels), and returns one row for each
-document.
+Every job takes a session and the folder that holds ``documents.parquet``,
+``embeddings.parquet`` and ``labels.parquet``, of which it reads what it needs.
+Jobs on documents return one row for each document.
 """
 
 from __future__ import annotations
@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, mixing, near_duplicates, pii, quality, token_counts, toxicity
+from basketry.llm import (
+    bpe,
+    clustering,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    set_join,
+    token_counts,
+    toxicity,
+    whitening,
+)
 
 TOXIC = 0.7
 
@@ -98,3 +109,20 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.count_tokens(documents(spark, folder).select("doc_id", "text")).drop("text")
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by links between texts that share nine tenths of their runs of
+    three words."""
+    return set_join.set_join(documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector with 64 components, on a grid of 256 steps a unit."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return clustering.cluster(clustering.whole_vectors(rows, "embedding", size=64, scale=256))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every vector in the eight components of largest variance."""
+    return whitening.components(spark.read.parquet(f"{folder}/embeddings.parquet"))
