@@ -161,7 +161,7 @@ def members(sets: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """Ids and tokens of a table of sets."""
     tokens = sets.column("tokens").combine_chunks()
     ends = tokens.offsets.to_numpy()
-    return sets.column("id").to_numpy(), np.split(tokens.values.to_numpy(), ends[1:-1])
+    return sets.column("id").to_numpy(), np.split(tokens.values.to_numpy(), ends[1:-1])[: len(sets)]
 
 
 def links_within(groups: DataFrame, percent: int) -> DataFrame:
@@ -238,7 +238,7 @@ def links_across(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
         others, held = members(group)
         union = np.unique(np.concatenate([np.zeros(0, np.int64), *held]))
         enough = np.array([100 * np.isin(x, union).sum() >= percent * len(x) for x in tokens], bool)
-        if not len(others) or not enough.any():
+        if not enough.any():
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         i, j = np.nonzero(linked([x for x, e in zip(tokens, enough, strict=True) if e], held, percent))
         return pa.table({"a": ids[enough][i], "b": others[j]})
