@@ -38,8 +38,8 @@ def nearest(vector: Column, centroids: Centroids) -> Column:
     near ones that with the smallest number."""
 
     def distance(centroid: Column) -> Column:
-        squares = F.zip_with(vector, centroid, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
+        apart = F.zip_with(vector, centroid, lambda a, b: a - b)
+        return F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x)
 
     known = F.lit([[int(x) for x in c] for c in centroids]).cast("array<array<long>>")
     return F.array_min(F.transform(known, lambda c, i: F.struct(distance(c).alias("distance"), i.alias("cluster"))))

@@ -34,7 +34,7 @@ WORDS = 3
 #: Least similarity of linked texts, in per cent.
 PERCENT = 90
 #: Partitions into groups, each by another hash.
-PARTITIONS = 3
+PARTITIONS = 2
 #: Larger groups are split into parts of about so many texts.
 GROUP = 128
 #: Tokens that a group's matrix holds at a time.
@@ -71,7 +71,7 @@ def least_overlap(n: Column, percent: int) -> Column:
 
 def lowest_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, number of tokens, a digest of the set (NULL if empty) and its lowest
-    tokens: twice as many as a linked text may lack, and one."""
+    tokens: one more than twice as many as a linked set may lack."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -92,18 +92,26 @@ def lowest_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(batches, "doc_id long, n long, digest binary, lowest array<long>")
 
 
-def with_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """``id`` of the sets that may have a link to another.
+def with_partners(found: DataFrame, percent: int) -> DataFrame:
+    """``id`` of the sets that may have a link to a different one.
 
     Take the tokens that two linked sets share, from the lowest hash up.  In either set
     at most the spared number of others come between.  So the first of them, one more
-    than the smaller set spares, are among the lowest tokens of both.
+    than the smaller set spares, are among the lowest tokens of both.  A set goes if too
+    few of its lowest tokens are held by another.
+
+    Tokens meet in one aggregate that is combined before the shuffle, so neither many
+    copies nor frequent tokens weigh on a task.
     """
-    held = sets.select("id", "n", F.explode("lowest").alias("token"))
-    common = held.groupBy("token").count().filter("count > 1").select("token")
+    found = found.withColumn("key", F.xxhash64("digest"))
+    holders = found.select("key", F.explode("lowest").alias("token")).groupBy("token").agg(
+        F.min("key").alias("key"), F.max("key").alias("other")
+    )
+    alone = holders.filter("key = other").groupBy("key").agg(F.count("*").alias("alone"))
+    sets = found.groupBy("digest", "key", "n").agg(F.min("doc_id").alias("id"), F.first(F.size("lowest")).alias("lowest"))
     smallest = least_overlap(F.col("n"), percent)
-    least = F.least(smallest - least_overlap(smallest, percent) + 1, smallest)
-    return held.join(common, "token").groupBy("id", "n").count().filter(F.col("count") >= least).select("id")
+    shared = F.least(smallest - least_overlap(smallest, percent) + 1, smallest)
+    return sets.join(alone, "key", "left").filter(F.col("lowest") - F.coalesce("alone", F.lit(0)) >= shared).select("id")
 
 
 def grouped_tokens(texts: DataFrame, words: int) -> DataFrame:
@@ -121,13 +129,13 @@ def grouped_tokens(texts: DataFrame, words: int) -> DataFrame:
 
 
 def in_groups(sets: DataFrame) -> DataFrame:
-    """``sets`` once for each partition, with ``group``, its part of about ``GROUP`` sets
-    with the same key, and ``alike``, how many share the key."""
-    keyed = sets.select("id", "tokens", F.posexplode("keys").alias("partition", "key"))
+    """``id`` once for each partition, with ``group``, its part of about ``GROUP`` sets with
+    the same key, and ``alike``, how many share the key."""
+    keyed = sets.select("id", F.posexplode("keys").alias("partition", "key"))
     sizes = keyed.groupBy("partition", "key").agg(F.count("*").alias("alike"))
     part = F.pmod(F.xxhash64("id", "partition"), F.ceil(F.col("alike") / GROUP))
     return keyed.join(sizes, ["partition", "key"]).select(
-        "id", "tokens", "partition", "alike", F.xxhash64("partition", "key", part).alias("group")
+        "id", "partition", "alike", F.xxhash64("partition", "key", part).alias("group")
     )
 
 
@@ -164,66 +172,69 @@ def members(sets: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     return sets.column("id").to_numpy(), np.split(tokens.values.to_numpy(), ends[1:-1])[: len(sets)]
 
 
+def spanning(ids: np.ndarray, near: np.ndarray) -> pa.Table:
+    """Links ``a``, ``b`` that join ``ids`` as all links of the matrix ``near`` do, at most one
+    for each id."""
+    first = np.arange(len(ids))
+    while True:
+        # Each takes the first id that one linked with it knows.
+        lower = np.minimum(np.where(near, first, len(ids)).min(axis=1, initial=len(ids)), first)
+        if (lower == first).all():
+            break
+        first = lower
+    moved = first < np.arange(len(ids))
+    return pa.table({"a": ids[first[moved]], "b": ids[moved]})
+
+
 def links_within(groups: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join the sets of each group as all its links do."""
 
     def compare(group: pa.Table) -> pa.Table:
         ids, tokens = members(group)
-        near = linked(tokens, tokens, percent)
-        first = np.arange(len(ids))
-        while True:
-            # Every set takes the first set that a set linked with it knows.
-            lower = np.where(near, first, len(ids)).min(axis=1)
-            if (lower == first).all():
-                break
-            first = lower
-        moved = first < np.arange(len(ids))
-        return pa.table({"a": ids[first[moved]], "b": ids[moved]})
+        return spanning(ids, linked(tokens, tokens, percent))
 
     return groups.select("group", "id", "tokens").groupBy("group").applyInArrow(compare, "a long, b long")
 
 
 def places(sets: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``token``, ``n`` and ``most``: tokens that may be the rarest one shared with
-    a linked set, and the size of the largest set that can then be linked.
+    """``id``, ``place``, ``n`` and ``most``: the tokens that may be the rarest one shared
+    with a linked set, and the size of the largest set that can then be linked.
 
-    Tokens of a set are in order of rarity.  If the first shared one has ``i`` others
-    before it, the overlap is at most ``n - i``.
+    A token's place says how many sets hold it and then 32 bits of its hash, so places
+    run from rare to frequent.  If ``i`` tokens of a set come before the first shared
+    one, the overlap is at most ``n - i``.
     """
-    held = sets.select("id", F.size("tokens").cast("long").alias("n"), F.explode("tokens").alias("token"))
-    spread = held.groupBy("token").agg(F.count("*").alias("holders")).filter("holders > 1")
-    ordered = (
-        held.join(spread, "token")
-        .groupBy("id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
+    held = sets.select("id", F.explode("tokens").alias("token"))
+    place = F.shiftleft(F.least(F.count("*"), F.lit(2**31 - 1)), 32) + F.shiftrightunsigned("token", 32)
+    spread = held.groupBy("token").agg(F.count("*").alias("holders"), place.alias("place")).filter("holders > 1")
+    shared = held.join(spread, "token").groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("shared"))
+    sizes = sets.select("id", F.size("tokens").cast("long").alias("n"))
+    most = F.expr(f"({100 + percent} * (size(shared) - i)) div {percent} - n")
+    return (
+        shared.join(sizes, "id")
         .filter(100 * F.size("shared") >= percent * F.col("n"))
-        .select("id", "n", F.size("shared").alias("rest"), F.posexplode("shared").alias("i", "at"))
+        .select("id", "n", "shared", F.posexplode("shared").alias("i", "place"))
+        .select("id", "place", "n", most.alias("most"))
+        .filter(100 * F.col("most") >= percent * F.col("n"))
     )
-    most = F.expr(f"({100 + percent} * (rest - i)) div {percent} - n")
-    return ordered.withColumn("most", most).filter(100 * F.col("most") >= percent * F.col("n")).select(
-        "id", "n", "most", F.col("at.token").alias("token")
-    )
-
 
-def groups_to_open(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``group`` of other classes' groups that may hold a linked set.
 
-    ``sets`` has ``id``, ``tokens`` and ``group``.  Of two linked sets the smaller one
-    looks for the larger.
-    """
-    known = places(sets, percent).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = known.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    known = known.join(mixed.select("token"), "token").join(sets.select("id", "group"), "id").checkpoint()
-    held = known.groupBy("token", "group", "label").agg(
+def groups_to_open(sets: DataFrame, groups: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``group`` of the groups with sets of other classes that may hold a linked
+    set.  Of two linked sets the smaller one looks for the larger."""
+    known = places(sets, percent).join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")).checkpoint()
+    mixed = known.groupBy("place").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    known = known.join(mixed.select("place"), "place").join(groups.select("id", "group"), "id").checkpoint()
+    held = known.groupBy("place", "group", "label").agg(
         F.min("n").alias("smallest"), F.max("n").alias("largest"), F.max("most").alias("limit")
     )
-    looking = known.filter("most >= n").select("id", "token", "n", "most", F.col("label").alias("own"))
+    looking = known.filter("most >= n").select("id", "place", "n", "most", F.col("label").alias("own"))
     fits = "label <> own and largest >= n and smallest <= most and limit >= n"
-    return looking.join(held, "token").filter(fits).select("id", "group").distinct()
+    return looking.join(held, "place").filter(fits).select("id", "group").distinct()
 
 
-def links_across(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between each set and the groups it is to look into.
+def links_across(sets: DataFrame, groups: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join sets with members of the groups they are to look into.
 
     A group meets at most about ``GROUP`` sets at a time.
     """
@@ -231,17 +242,19 @@ def links_across(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     turn = F.pmod(F.xxhash64("id"), F.col("turns")).alias("turn")
     asking = wanted.join(visits, "group").select("id", "group", turn).join(sets.select("id", "tokens"), "id")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn")
-    opened = sets.join(visits, "group").select("id", "group", every, "tokens").toDF("id", "group", "turn", "tokens")
+    opened = groups.join(visits, "group").join(sets, "id").select("id", "group", every, "tokens")
+    opened = opened.toDF("id", "group", "turn", "tokens")
 
     def compare(asking: pa.Table, group: pa.Table) -> pa.Table:
         ids, tokens = members(asking)
         others, held = members(group)
         union = np.unique(np.concatenate([np.zeros(0, np.int64), *held]))
         enough = np.array([100 * np.isin(x, union).sum() >= percent * len(x) for x in tokens], bool)
-        if not enough.any():
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        i, j = np.nonzero(linked([x for x, e in zip(tokens, enough, strict=True) if e], held, percent))
-        return pa.table({"a": ids[enough][i], "b": others[j]})
+        near = np.zeros((len(ids) + len(others),) * 2, bool)
+        if enough.any():
+            found = linked([x for x, e in zip(tokens, enough, strict=True) if e], held, percent)
+            near[np.flatnonzero(enough), len(ids) :] = found
+        return spanning(np.concatenate([ids, others]), near | near.T)
 
     by = "group", "turn"
     return asking.groupBy(*by).cogroup(opened.groupBy(*by)).applyInArrow(compare, "a long, b long").filter("a <> b")
@@ -257,19 +270,18 @@ def set_join(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> Dat
     """
     docs = docs.select("doc_id", "text")
     found = lowest_tokens(docs, words, percent).checkpoint()
-    copies = found.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("lowest").alias("lowest")
-    )
-    chosen = with_partners(copies, percent)
-    texts = docs.join(chosen.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    sets = grouped_tokens(texts.withColumnRenamed("doc_id", "id"), words).checkpoint()
-    groups = in_groups(sets)
-    labels = components(links_within(groups.filter("alike > 1"), percent))
-    one_group = groups.filter("partition = 0").select("id", "tokens", "group")
-    across = links_across(one_group, groups_to_open(one_group, labels, percent), percent).checkpoint()
+    filled = found.filter("digest is not null")
+    chosen = with_partners(filled, percent).withColumnRenamed("id", "doc_id")
+    texts = docs.join(chosen, "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
+    sets = grouped_tokens(texts, words).checkpoint()
+    groups = in_groups(sets).checkpoint()
+    labels = components(links_within(groups.filter("alike > 1").join(sets, "id"), percent))
+    groups = groups.filter("partition = 0").select("id", "group")
+    across = links_across(sets, groups, groups_to_open(sets, groups, labels, percent), percent).checkpoint()
     if not across.isEmpty():
         labels = components(across.union(labels.select("id", "label")))
-    first = copies.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("first"))
+    copies = filled.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    first = copies.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("first"))
     return found.join(first, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")
     )
