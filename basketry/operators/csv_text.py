@@ -103,6 +103,34 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_columns(lines: DataFrame) -> DataFrame:
+    """One row per field of each file's header: which load column it names.
+
+    Columns: file_path, position (from 1), header_text, column_name (NULL for a name
+    the load does not know) and file_usable, which says whether the header names
+    every raw column exactly once.  A header is one line, so the verdict comes
+    from the line itself and nothing is shuffled.
+    """
+    header = F.regexp_replace(strip_line_end(F.col("line")), "^\\ufeff", "")
+    known = F.create_map(*[F.lit(x) for c, name in HEADER_NAMES.items() for x in (name, c)])
+    names = F.transform("texts", lambda text: F.element_at(known, F.regexp_replace(F.lower(F.trim(text)), "[ _]", "")))
+    found = F.array_sort(F.filter("names", lambda name: name.isNotNull()))
+    every = F.array(*[F.lit(c) for c in sorted(HEADER_NAMES)])
+    return (
+        lines.where(F.col("line_no") == 1)
+        .select("file_path", F.transform(split_fields(header), unquote).alias("texts"))
+        .select("file_path", "texts", names.alias("names"))
+        .select("file_path", (found == every).alias("file_usable"), F.posexplode(F.arrays_zip("texts", "names")).alias("at", "field"))
+        .select(
+            "file_path",
+            (F.col("at") + 1).alias("position"),
+            F.col("field.texts").alias("header_text"),
+            F.col("field.names").alias("column_name"),
+            "file_usable",
+        )
+    )
+
+
 def _field_at(position: Column) -> Column:
     """The field at a 1-based header position; NULL when the line is too
     short or the header lacks the column."""

@@ -79,8 +79,3 @@ def cast_purchase_date(export: DataFrame) -> DataFrame:
         F.col("purchase_date").alias("date_text"),
         parse_date_text("purchase_date", ISO_DATE).alias("purchase_date"),
     )
-
-
-# The names these reports carry as lake datasets.
-revenue_per_product = revenue_per_category
-total_orders_per_category = orders_per_category

@@ -74,6 +74,37 @@ def merge_outcomes(target: DataFrame, source: DataFrame, keys: Sequence[str] = (
     return joined.select(outcome.alias("outcome"))
 
 
+# Which of a customer's stored rows stays: the greatest by these columns, in this order.
+KEEP_ORDER = (
+    "updated_at",
+    "purchase_date",
+    "product_id",
+    "quantity",
+    "product_price",
+    "total_price",
+    "rating",
+    "review",
+    "product_category",
+)
+
+
+def split_repeated_keys(
+    facts: DataFrame, key: str = "customer_id", order: Sequence[str] = KEEP_ORDER
+) -> tuple[DataFrame, DataFrame]:
+    """``facts`` as (kept, surplus): one row per non-NULL ``key`` is kept, and every row
+    without a key.
+
+    The row with the greatest ``order`` stays, NULL being lowest and text comparing by
+    code point; of identical rows one stays.  ``order`` must name all other columns.
+    Both parts together are exactly the rows before, repeats included.  Each is made
+    by aggregates that are combined before the shuffle, so a key with very many rows
+    does not gather in one task.
+    """
+    keyed = facts.where(F.col(key).isNotNull())
+    best = keyed.groupBy(key).agg(F.max(F.struct(*order)).alias("best")).select(key, "best.*").select(*facts.columns)
+    return best.unionByName(facts.where(F.col(key).isNull())), keyed.exceptAll(best)
+
+
 def winning_rows(
     lines: DataFrame,
     as_of,

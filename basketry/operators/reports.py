@@ -9,6 +9,8 @@ group key so results are deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,9 +132,56 @@ def rolling_avg_rating(facts: DataFrame) -> DataFrame:
     )
 
 
-def sort_by_purchase_date(df: DataFrame) -> DataFrame:
-    """Global ascending order by purchase date, NULL dates last."""
-    return df.orderBy(F.col("purchase_date").asc_nulls_last())
+def sort_by_purchase_date(df: DataFrame, then: Sequence[str] = ()) -> DataFrame:
+    """Global ascending order by purchase date, NULL dates last.
+
+    The sort is range-partitioned: each task sorts a stretch of days, and tasks
+    follow each other in date order.  Columns in ``then`` order the rows of a day and
+    let a day with very many rows spread over several tasks.
+    """
+    return df.orderBy(F.col("purchase_date").asc_nulls_last(), *then)
+
+
+def sales_changes(facts: DataFrame, winners: DataFrame, key: str = "customer_id") -> DataFrame:
+    """How upserting ``winners`` changes orders and sales per stored category and day.
+
+    The report is not rebuilt.  Rows that the upsert takes away count against their
+    category and day, rows that it puts in count for theirs, and only groups where
+    something remains are looked up in the stored facts.
+    """
+    groups = ["product_category", "purchase_date"]
+    values = [*groups, "total_price"]
+    new = winners.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_new_{c}") for c in values])
+    replaced = facts.select(key, *values).join(new, F.col(key) == F.col("_key"))
+    # One pass over the replaced rows gives both what goes and what comes.
+    moves = replaced.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(-1).alias("orders"), *values),
+                F.struct(F.lit(1).alias("orders"), *[F.col(f"_new_{c}").alias(c) for c in values]),
+            )
+        ).alias("row")
+    ).select("row.*")
+    inserted = winners.join(facts.select(key), key, "left_anti").select(F.lit(1).alias("orders"), *values)
+    price = F.coalesce("total_price", F.lit(0))
+    sums = [F.sum("orders").alias("_orders"), F.sum(price * F.col("orders")).cast("decimal(38,2)").alias("_sales")]
+    changed = moves.unionByName(inserted).groupBy(*groups).agg(*sums).where("_orders <> 0 or _sales <> 0")
+    changed = changed.withColumnsRenamed({c: f"_{c}" for c in groups})
+    same = F.col("product_category").eqNullSafe(F.col("_product_category")) & F.col("purchase_date").eqNullSafe(
+        F.col("_purchase_date")
+    )
+    before = facts.join(changed, same, "left_semi").groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("orders_before"), F.sum(price).cast("decimal(38,2)").alias("sales_before")
+    )
+    orders, sales = F.coalesce("orders_before", F.lit(0)), F.coalesce("sales_before", F.lit(0)).cast("decimal(38,2)")
+    return changed.join(before, same, "left").select(
+        F.col("_product_category").alias("product_category"),
+        F.col("_purchase_date").alias("purchase_date"),
+        orders.alias("orders_before"),
+        (orders + F.col("_orders")).alias("orders_after"),
+        sales.alias("sales_before"),
+        (sales + F.col("_sales")).cast("decimal(38,2)").alias("sales_after"),
+    )
 
 
 def preview_rows(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
@@ -193,6 +242,20 @@ def review_sentiment_normalised(facts: DataFrame, positive: str = POSITIVE_WORD,
     )
 
 
-# The names these reports carry in the daily load's task list.
-product_sales_per_date = sales_per_product_date
-avg_ratings_per_product = rolling_avg_rating
+def word_ratings(rated: DataFrame) -> DataFrame:
+    """Number and average rating of the reviews that contain each word.
+
+    Words are the longest runs of letters, in lower case.  A review counts once for
+    each of its words, however often it has it.  Rows without a review or a rating do
+    not count.  Reviews are split into words row by row and counted before the
+    shuffle, so only one partial count per word leaves a task.  The mean is exact
+    until its last division.
+    """
+    words = F.transform(F.regexp_extract_all("review", F.lit(r"(\p{L}+)")), F.lower)
+    reviewed = rated.where(F.col("review").isNotNull() & F.col("rating").isNotNull())
+    return (
+        reviewed.select(unscaled_cents("rating").alias("cents"), F.explode(F.array_distinct(words)).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("cents").alias("_cents"))
+        .select("word", "reviews", (F.col("_cents") / (F.col("reviews") * 100)).alias("avg_rating"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import reports, similarity
-from basketry.sources.tables import purchase_facts
+from basketry.sources.tables import purchase_facts, rated_purchases
 
 
 def sales_per_product_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +124,30 @@ FROM f
 """
 
 
+def sort_by_purchase_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The rolling average ratings in order of purchase date, undated purchases last."""
+    rows = reports.rolling_avg_rating(purchase_facts(spark, folder))
+    return reports.sort_by_purchase_date(rows, then=["product_category", "rating"])
+
+
+SORT_BY_PURCHASE_DATE_SQL = f"SELECT * FROM ({ROLLING_AVG_RATING_SQL}) ORDER BY purchase_date ASC NULLS LAST"
+
+
+def review_word_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and average rating of the reviews with each word, to choose the words
+    that tell good reviews from bad ones."""
+    return reports.word_ratings(rated_purchases(spark, folder))
+
+
+REVIEW_WORD_RATINGS_SQL = """
+WITH words AS (
+  SELECT rating, unnest(list_distinct(list_transform(regexp_extract_all(review, '\\p{L}+'), lambda w: lower(w)))) AS word
+  FROM rated_purchases WHERE review IS NOT NULL AND rating IS NOT NULL
+)
+SELECT word, count(*) AS reviews, CAST(sum(rating) AS DOUBLE) / count(*) AS avg_rating FROM words GROUP BY word
+"""
+
+
 def preview_recent_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most recent stored purchases."""
     return reports.preview_recent_purchases(purchase_facts(spark, folder), 10)

@@ -99,24 +99,71 @@ LAKE_REPORTS = {
 }
 
 
-def lake_report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake job: enrich the warehouse export, write the detail rows as a
-    headed CSV dataset (in parallel) and the four category reports as one
-    file each, then read the detail rows back.
+def write_lake(export: DataFrame, root: str) -> DataFrame:
+    """Enrich a warehouse export and write it below ``root``: the detail rows as a headed
+    CSV dataset (in parallel), the four category reports as one file each.  Existing
+    folders are replaced.  Returns the enriched rows.
 
-    The reports re-scan the Parquet export (only the columns each needs)
-    instead of caching the whole enriched table.
+    The reports re-scan the export (only the columns each needs) instead of caching
+    the whole enriched table.
     """
-    export = lake_export(spark, folder)
     enriched = lake.enrich_export(export)
-    root = new_work_dir(spark, "lake")
     csv_files.csv_sink_overwrite(enriched, f"{root}/transactions", num_files=None)
     for name, report in LAKE_REPORTS.items():
         csv_files.csv_sink_overwrite(report(enriched), f"{root}/{name}", num_files=1)
     csv_files.csv_sink_overwrite(lake.rating_stats(export), f"{root}/rating_stats", num_files=1)
+    return enriched
+
+
+def lake_report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake job: enrich the warehouse export, write its rows and reports, then read
+    the detail rows back."""
+    root = new_work_dir(spark, "lake")
+    enriched = write_lake(lake_export(spark, folder), root)
     return csv_files.csv_scan(spark, f"{root}/transactions", enriched.schema)
 
 
+# One line per category from the written report files, whose values are all text.
+CATEGORY_OVERVIEW_SQL = """
+SELECT product_category,
+       CAST(revenue.total_revenue AS DOUBLE) AS total_revenue,
+       CAST(orders.total_orders AS BIGINT) AS total_orders,
+       CAST(ratings.avg_rating AS DECIMAL(38,2)) AS avg_rating,
+       CAST(ratings.total_orders AS BIGINT) AS total_rows
+FROM {revenue} revenue
+JOIN {orders} orders USING (product_category)
+JOIN {ratings} ratings USING (product_category)
+"""
+
+
+def refresh_lake(facts: DataFrame, root: str) -> DataFrame:
+    """Export the fact table to ``root/raw``, build the lake's datasets from those files
+    below ``root`` and return an overview read from the written reports.
+
+    Each step reads the files of the step before.  A rerun replaces every folder.
+    """
+    spark = facts.sparkSession
+    csv_files.export_table_to_raw(facts, f"{root}/raw")
+    write_lake(csv_files.csv_scan(spark, f"{root}/raw", _raw_export_schema()), root)
+    revenue, orders, ratings = (csv_files.csv_glob_scan(spark, f"{root}/{name}") for name in LAKE_REPORTS)
+    return spark.sql(CATEGORY_OVERVIEW_SQL, revenue=revenue, orders=orders, ratings=ratings)
+
+
+def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the lake from the stored fact table in one run; returns revenue, orders
+    and ratings per category, read from the written reports."""
+    return refresh_lake(purchase_facts(spark, folder), new_work_dir(spark, "lake"))
+
+
+LAKE_REFRESH_SQL = f"""
+SELECT {category_case_sql("product_id")} AS product_category, CAST(sum(total_price) AS DOUBLE) AS total_revenue,
+       count(purchase_date) AS total_orders,
+       CAST((CAST(200 * sum(rating) AS BIGINT) + count(rating)) // (2 * count(rating)) / 100 AS DECIMAL(38,2)) AS avg_rating,
+       count(*) AS total_rows
+FROM purchase_facts GROUP BY 1
+"""
+
+
 _CATEGORY = category_case_sql("product_id")
 LAKE_REPORT_EXPORT_SQL = f"""
 SELECT customer_id, product_id,

@@ -1,4 +1,5 @@
-"""Cleaning steps over the landed raw lines (``purchase_lines``)."""
+"""Cleaning steps over the landed raw lines (``purchase_lines``) and the headers of
+landed uploads (``csv_lines``)."""
 
 from __future__ import annotations
 
@@ -6,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.categories import category_case_sql
-from basketry.operators import cleaning
+from basketry.operators import cleaning, csv_text
 from basketry.schemas import RAW_COLUMNS
-from basketry.sources.tables import purchase_lines
+from basketry.sources.tables import csv_lines, purchase_lines
 
 _RAW = ", ".join(RAW_COLUMNS)
 _CATEGORY = category_case_sql("product_id")
@@ -75,3 +76,9 @@ SELECT source_file, line_no, run_date, purchase_date AS date_text,
 FROM purchase_lines
 WHERE trim(purchase_date) <> '' AND ({_MONTH_FIRST}) IS NULL
 """
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which load column each header field of the landed uploads names, and whether
+    its file can be loaded."""
+    return csv_text.header_columns(csv_lines(spark, folder))

@@ -25,12 +25,14 @@ from pyspark.sql import types as T
 
 from basketry.functions.categories import category_case_sql
 from basketry.operators import merge, reports
-from basketry.schemas import LINE_SCHEMA, SALES_PER_PRODUCT_SCHEMA
+from basketry.schemas import FACT_SCHEMA, LINE_SCHEMA, SALES_PER_PRODUCT_SCHEMA, ddl
 from basketry.session import new_work_dir
 from basketry.sources import warehouse
+from basketry.sources.partitions import replace_days
 from basketry.sources.tables import purchase_facts, purchase_lines
 
 FACTS = "transactions"
+SURPLUS = "surplus_transactions"
 REPORT_TABLES = ("sales_per_product", "review_ratings", "rolling_avg_rating_per_product")
 VIEWS = ("satisfactory_score", "most_popular_categories", "most_profitable_week")
 
@@ -66,11 +68,10 @@ def open_warehouse(
     return db
 
 
-def _quarantine(spark: SparkSession, db: str, rows: DataFrame) -> None:
-    """Store rejected lines per landing day; rerunning a day replaces that
-    day's quarantine only."""
-    path = f"{warehouse.database_root(spark, db)}/quarantine"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+def _quarantine(spark: SparkSession, db: str, rows: DataFrame, run_date: dt.date) -> None:
+    """Store a landing day's rejected lines; rerunning the day replaces them, also
+    when it rejects none any more."""
+    replace_days(rows, f"{warehouse.database_root(spark, db)}/quarantine", "run_date", [run_date])
 
 
 QUARANTINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType())])
@@ -115,7 +116,7 @@ def daily_load(
         raise FileNotFoundError(f"no landed lines for run_date {run_date}")
     null_safe = ("purchase_date",) if "purchase_date" in keys else ()
     winners, rejected = merge.winning_rows(day, as_of, keys=keys)
-    _quarantine(spark, db, rejected)
+    _quarantine(spark, db, rejected, run_date)
     merged = merge.merge_upsert(spark.table(f"{db}.{FACTS}"), winners, keys=keys, null_safe=null_safe)
     warehouse.replace_table(spark, merged, f"{db}.{FACTS}")
     rebuild_reports(spark, db)
@@ -162,6 +163,68 @@ def merge_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_changes_after_load(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Category days of the sales report that loading one landing day, by default the
+    latest, changes.  A load by customer overwrites earlier purchases, so past
+    sales can shrink."""
+    lines = purchase_lines(spark, folder)
+    run_date = run_date or latest_run_date(lines)
+    winners, _ = merge.winning_rows(lines.where(F.col("run_date") == F.lit(run_date)), morning_after(run_date))
+    return reports.sales_changes(purchase_facts(spark, folder), winners)
+
+
+def repair_keys(spark: SparkSession, db: str) -> DataFrame:
+    """Leave one row per customer in the fact table of ``db`` and move the others to its
+    table ``surplus_transactions``; returns the fact table.
+
+    Surplus rows are filed under the copy of the fact table they came from.  A run that
+    stopped before the fact table was switched files the same rows there again, so
+    none is lost or stored twice.
+    """
+    name, surplus_name = f"{db}.{FACTS}", f"{db}.{SURPLUS}"
+    kept, surplus = merge.split_repeated_keys(spark.table(name))
+    version = warehouse.table_location(spark, name).rsplit("/", 1)[-1]
+    root = f"{warehouse.database_root(spark, db)}/{SURPLUS}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {surplus_name} ({ddl(FACT_SCHEMA)}, taken_from string) "
+        f"USING parquet PARTITIONED BY (taken_from) LOCATION '{root}'"
+    )
+    columns = ", ".join(FACT_SCHEMA.names)
+    spark.sql(
+        f"INSERT OVERWRITE {surplus_name} PARTITION (taken_from = '{version}') SELECT {columns} FROM {{surplus}}",
+        surplus=surplus,
+    )
+    warehouse.replace_table(spark, kept, name)
+    return spark.table(name)
+
+
+def repair_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave one stored row per customer, the latest written, in the fact table, as
+    merging by customer needs; returns the fact table afterwards."""
+    return repair_keys(spark, open_warehouse(spark, purchase_facts(spark, folder)))
+
+
+def truncate_reports(spark: SparkSession, db: str) -> DataFrame:
+    """Empty the report tables of ``db``: rows before and after, and the columns that
+    stay."""
+    found = []
+    for table in REPORT_TABLES:
+        name = f"{db}.{table}"
+        before = spark.table(name).count()
+        warehouse.truncate_table(spark, name)
+        emptied = spark.table(name)
+        found.append((table, before, emptied.count(), ",".join(emptied.columns)))
+    return spark.createDataFrame(found, "name string, rows_before bigint, rows_after bigint, column_names string")
+
+
+def truncate_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the three report tables from the stored fact table, then empty them; they
+    keep their columns and take new rows."""
+    db = open_warehouse(spark, purchase_facts(spark, folder))
+    rebuild_reports(spark, db)
+    return truncate_reports(spark, db)
+
+
 def purchase_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each customer's latest purchase across landing days."""
     return merge.purchase_history_scd2(purchase_lines(spark, folder))
@@ -299,6 +362,44 @@ o AS (
 SELECT *, valid_to IS NULL AS is_current FROM o
 """
 
+REPORT_CHANGES_AFTER_LOAD_SQL = f"""
+WITH after_load AS ({WAREHOUSE_DAILY_LOAD_SQL}),
+before AS (
+  SELECT product_category, purchase_date, count(*) AS orders, coalesce(sum(total_price), 0) AS sales
+  FROM purchase_facts GROUP BY ALL
+),
+after AS (
+  SELECT product_category, purchase_date, count(*) AS orders, coalesce(sum(total_price), 0) AS sales
+  FROM after_load GROUP BY ALL
+)
+SELECT coalesce(b.product_category, a.product_category) AS product_category,
+       coalesce(b.purchase_date, a.purchase_date) AS purchase_date,
+       coalesce(b.orders, 0) AS orders_before, coalesce(a.orders, 0) AS orders_after,
+       CAST(coalesce(b.sales, 0) AS DECIMAL(38,2)) AS sales_before,
+       CAST(coalesce(a.sales, 0) AS DECIMAL(38,2)) AS sales_after
+FROM before b FULL JOIN after a
+  ON b.product_category IS NOT DISTINCT FROM a.product_category AND b.purchase_date IS NOT DISTINCT FROM a.purchase_date
+WHERE coalesce(b.orders, 0) <> coalesce(a.orders, 0) OR coalesce(b.sales, 0) <> coalesce(a.sales, 0)
+"""
+
+REPAIR_FACT_KEYS_SQL = f"""
+SELECT {_FACT_COLS} FROM purchase_facts
+QUALIFY customer_id IS NULL OR row_number() OVER (
+  PARTITION BY customer_id
+  ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in merge.KEEP_ORDER)}
+) = 1
+"""
+
+TRUNCATE_REPORT_TABLES_SQL = """
+SELECT 'sales_per_product' AS name,
+       (SELECT count(*) FROM (SELECT DISTINCT product_category, purchase_date FROM purchase_facts)) AS rows_before,
+       0 AS rows_after, 'product_category,purchase_date,total_sales' AS column_names
+UNION ALL SELECT 'review_ratings', (SELECT count(*) FROM (SELECT DISTINCT product_category FROM purchase_facts)), 0,
+       'product_category,total_orders,total_reviews,total_positive_reviews,total_negative_reviews'
+UNION ALL SELECT 'rolling_avg_rating_per_product', (SELECT count(*) FROM purchase_facts), 0,
+       'product_category,purchase_date,rating,rolling_avg_rating'
+"""
+
 APPEND_REPORT_ROWS_SQL = """
 WITH s AS (
   SELECT product_category, purchase_date, CAST(sum(total_price) AS DECIMAL(38,2)) AS total_sales

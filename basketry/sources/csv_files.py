@@ -8,12 +8,16 @@ unquoted empty fields as NULL and accept quoted line breaks.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.schemas import RAW_COLUMNS, RAW_SCHEMA
+from basketry.sources.partitions import replace_days
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -68,24 +72,20 @@ def csv_sink_overwrite(df: DataFrame, path: str, num_files: int | None = 1) -> N
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def land_daily_partition(df: DataFrame, root: str, run_date_col: str = "run_date") -> None:
+def land_daily_partition(
+    df: DataFrame, root: str, run_date_col: str = "run_date", days: Iterable[dt.date] = ()
+) -> None:
     """Store raw rows as headed CSV, one folder per landing day
     (``root/run_date=YYYY-MM-DD``).
 
     Dynamic partition overwrite replaces exactly the days present in ``df``:
-    relanding one day leaves every other day's folder untouched.  Rows are
-    clustered by day; adaptive execution splits a large day over several tasks
-    and so into several files.
+    relanding one day leaves every other day's folder untouched.  ``days`` are
+    replaced as well when ``df`` has no rows of them; such a day then reads as
+    empty.  Rows are clustered by day; adaptive execution splits a large day over
+    several tasks and so into several files.
     """
-    (
-        df.select(run_date_col, *RAW_COLUMNS)
-        .hint("rebalance", run_date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**WRITE_OPTIONS)
-        .partitionBy(run_date_col)
-        .csv(root)
-    )
+    rows = df.select(run_date_col, *RAW_COLUMNS)
+    replace_days(rows.hint("rebalance", run_date_col), root, run_date_col, days, "csv", WRITE_OPTIONS)
 
 
 LANDED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("run_date", T.DateType())])

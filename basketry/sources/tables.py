@@ -3,8 +3,9 @@
 A data folder holds one Parquet dataset per table, ``<folder>/<name>.parquet``:
 ``purchase_lines`` (landed raw lines), ``purchase_facts`` (the fact table
 before the next load), ``lake_export`` (the warehouse export read by the lake
-job), ``csv_lines`` (raw text of landed CSV uploads) and ``loaded_files``
-(the load log).
+job), ``csv_lines`` (raw text of landed CSV uploads), ``loaded_files`` (the load
+log) and ``rated_purchases`` (purchases with the ratings and reviews that models
+learn from).
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "loaded_files")
 
 
+def rated_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "rated_purchases")
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table or view by bare or qualified name."""
     return spark.table(name)

@@ -11,7 +11,10 @@ scanning them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +71,12 @@ def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str], list[st
     return int(info["Num Buckets"]), names(info.get("Bucket Columns")), names(info.get("Sort Columns"))
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's rows."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return described.data_type.rstrip("/")
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select a table's columns by name, in table order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -151,13 +160,33 @@ def create_views(spark: SparkSession, db: str) -> None:
 
 
 def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
-    """Name a DataFrame as a temporary view and run SQL over it."""
+    """Run SQL that reads ``df`` by ``name``.  The name exists only while the query
+    is analysed, so no view is left behind."""
     df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query)
+    try:
+        return df.sparkSession.sql(query)
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
+
 
+def sql_transform(df: DataFrame, query: str, args: Mapping[str, Any] | None = None, **tables: DataFrame) -> DataFrame:
+    """A table-in, table-out SQL step: ``{input_table}`` in ``query`` names ``df``,
+    other ``{name}`` references name DataFrames passed as ``tables``, and ``:name``
+    stands for a value of ``args``."""
+    return df.sparkSession.sql(query, args=dict(args or {}), input_table=df, **tables)
 
-def sql_transform(df: DataFrame, query: str, **params) -> DataFrame:
-    """A table-in, table-out SQL step: ``{input_table}`` in ``query`` names
-    ``df``; other ``{name}`` references name DataFrames passed in
-    ``params``.  Chain steps with ``df.transform``."""
-    return df.sparkSession.sql(query, input_table=df, **params)
+
+def sql_steps(df: DataFrame, steps: Mapping[str, str], args: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run SQL steps in order, each over the result of the one before.
+
+    ``steps`` maps a step's name to its query over ``{input_table}``.  Steps know
+    nothing of each other, so one can be added or left out alone.  An error names
+    the step it arose in.
+    """
+    for name, query in steps.items():
+        try:
+            df = sql_transform(df, query, args)
+        except AnalysisException as error:
+            error.add_note(f"in SQL step {name!r}")
+            raise
+    return df
