@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
+from basketry.llm.groups import GROUP, meet, shared_weight
 from basketry.llm.text_hash import chunks, mix
 
 BANDS = 20
@@ -36,8 +37,6 @@ ROWS = 5
 THRESHOLD = 0.8
 #: Rounds around hubs before the exact join.
 HUB_ROUNDS = 3
-#: Texts that share a rare run are compared in blocks of about so many.
-BLOCK = 256
 #: What rounding may add to or take from a bound.
 SLACK = 1e-5
 
@@ -179,12 +178,12 @@ def candidates(buckets: DataFrame, turn: int) -> DataFrame:
 
 
 def rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
-    """The rarest runs of each text (``id``, ``label``, ``text``) that another
-    class holds too, up to the first after more than ``1 - threshold`` of its weight.
+    """Runs of each text (``id``, ``label``, ``text``) that may be the rarest one it shares
+    with a linked text of another class.
 
-    ``runs`` has them by rarity, as numbers in the same order for all texts, and
-    ``shares`` their shares of the text's weight.  ``own`` is the share of the runs
-    that no other class holds.  Texts without such runs are left out.
+    Runs of a text are in order of rarity, in the same order for all texts.
+    ``place`` is a run's number in that order, and ``before`` is the share of the text's
+    weight in the runs before it, those that no other class holds included.
     """
 
     def weighed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,84 +213,84 @@ def rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            own, places, shares = [], [], []
+            kept, places, befores = [], [], []
             for row in part.column("held"):
                 place, share = (row.values.field(i).to_numpy() for i in (0, 1))
                 rest = max(1 - float(share.sum(dtype=float)), 0.0)
                 before = rest + np.cumsum(share, dtype=float) - share
                 n = int(np.searchsorted(before, 1 - threshold + SLACK, "right"))
-                own.append(rest)
+                kept.append(n)
                 places.append(place[:n])
-                shares.append(share[:n])
+                befores.append(before[:n])
             yield pa.RecordBatch.from_pydict(
                 {
-                    "id": part.column("id"),
-                    "label": part.column("label"),
-                    "own": pa.array(own, pa.float64()),
-                    "runs": pa.array(places, pa.list_(pa.int64())),
-                    "shares": pa.array(shares, pa.list_(pa.float32())),
+                    "id": np.repeat(part.column("id").to_numpy(), kept),
+                    "label": np.repeat(part.column("label").to_numpy(), kept),
+                    "place": np.concatenate([np.zeros(0, np.int64), *places]),
+                    "before": np.concatenate([np.zeros(0), *befores]),
                 }
             )
 
-    return held.mapInArrow(cut, "id long, label long, own double, runs array<long>, shares array<float>").filter("size(runs) > 0")
-
-
-def possible(run: int, block: np.ndarray, label: np.ndarray, own: np.ndarray, runs: list, shares: list, threshold: float) -> tuple:
-    """Positions of the pairs of texts that can reach ``threshold`` and share no
-    rarer run than ``run``.  Texts of two blocks are compared across them only."""
-    n = len(runs)
-    size = np.array([len(r) for r in runs])
-    text, every = np.repeat(np.arange(n), size), np.concatenate(runs)
-    known, column, holders = np.unique(every, return_inverse=True, return_counts=True)
-    weight = np.concatenate(shares)
-    shared, rarer = np.zeros((n, n), np.float32), np.zeros((n, n), bool)
-    for columns in np.array_split(np.flatnonzero(holders > 1), 1 + len(known) // 4096):
-        at = np.full(len(known), -1)
-        at[columns] = np.arange(len(columns))
-        here = at[column] >= 0
-        shape = np.zeros((n, len(columns)), np.float32)
-        shape[text[here], at[column[here]]] = weight[here]
-        holds = (shape > 0).astype(np.float32)
-        shared += shape @ holds.T
-        first = holds[:, known[columns] < run]
-        rarer |= first @ first.T > 0
-    last = np.array([r[-1] for r in runs])
-    apart = np.empty((n, n))
-    for i in range(n):
-        sums = np.concatenate([[0.0], np.cumsum(shares[i], dtype=float)])
-        apart[i] = own[i] + sums[np.searchsorted(runs[i], last, "right")] - shared[i]
-    apart = np.clip(apart, 0.0, 1 - SLACK)
-    limit = (1 - apart) * (1 - apart.T) / (1 - apart * apart.T)
-    fits = (limit >= threshold - SLACK) & ~rarer & (label[:, None] != label)
-    if block.min() < block.max():
-        fits &= block[:, None] != block
-    return np.nonzero(np.triu(fits, 1))
-
-
-def remaining(texts: DataFrame, threshold: float) -> DataFrame:
-    """Every pair ``a``, ``b`` of different classes that can reach ``threshold``.
-
-    Texts that share a rare run meet.  Where many do they are dealt to blocks, and
-    each two blocks meet on their own.
-    """
-    rare = rare_runs(texts, threshold).checkpoint()
-    held = rare.select("*", F.explode("runs").alias("run"))
-    groups = held.groupBy("run").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
-    dealt = held.join(groups.filter("n > 1"), "run").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = met.groupBy("run", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
-        F.collect_list(F.struct("id", "label", "block", "own", "runs", "shares")).alias("texts")
-    )
+    return held.mapInArrow(cut, "id long, label long, place long, before double")
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for run, cell in zip(part.column("run").to_pylist(), part.column("texts"), strict=True):
-                ids, label, block, own = (cell.values.field(i).to_numpy() for i in range(4))
-                runs, shares = ([x.values.to_numpy() for x in cell.values.field(i)] for i in (4, 5))
-                i, j = possible(run, block, label, own, runs, shares, threshold)
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
 
-    return cells.select("run", "texts").mapInArrow(batches, "a long, b long").distinct()
+def classes_to_open(rare: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``group`` of the groups of other classes that may hold a linked text.
+
+    ``rare`` is the result of ``rare_runs``.  Texts of the smaller class look into the
+    larger one, of which each group of texts stands in one row for each run.
+    """
+    sizes = groups.select("id", "group", "members")
+    known = rare.join(sizes, "id").withColumn("rank", F.struct("members", "label")).checkpoint()
+    held = known.groupBy("place", "group", "rank").agg(F.min("before").alias("least"))
+    looking = known.select("id", "place", "before", F.col("rank").alias("own"))
+    limit = F.expr("(1 - before) * (1 - least) / (1 - before * least)")
+    found = looking.join(held, "place").filter("own < rank").filter(limit >= threshold - SLACK)
+    return found.select("id", "group").distinct()
+
+
+def class_links(texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` of at least ``threshold`` that join the classes of ``texts`` (``id``,
+    ``label``, ``text``) as all links between them do.
+
+    Each class is split into groups of bounded size.  A text meets a group only if
+    the bounds allow a link.  Members of a class are joined already, so one link with
+    a group is enough.
+    """
+    sizes = texts.groupBy("label").agg(F.count("*").alias("members"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / GROUP))
+    groups = texts.select("id", "label").join(sizes, "label").withColumn("group", F.xxhash64("label", part)).checkpoint()
+    wanted = classes_to_open(rare_runs(texts, threshold).checkpoint(), groups, threshold)
+
+    def runs(rows: pa.Table) -> tuple[np.ndarray, list, list, list]:
+        every, distinct, shares = [], [], []
+        for _, words in chunks(rows.column("text").combine_chunks()):
+            text, hashes = words.shingles()
+            for held in np.split(hashes, np.searchsorted(text, np.arange(1, words.n_texts))):
+                known, counts = np.unique(held, return_counts=True)
+                every.append(held)
+                distinct.append(known)
+                shares.append(counts / max(len(held), 1))
+        return rows.column("id").to_numpy(), every, distinct, shares
+
+    def compare(asking: pa.Table, group: pa.Table) -> pa.Table:
+        links = []
+        if len(asking) and len(group):
+            ids, every, distinct, shares = runs(asking)
+            others, their_every, their_distinct, their_shares = runs(group)
+            apart = np.clip(1 - shared_weight(distinct, their_distinct, shares), 0, 1 - SLACK)
+            their = np.clip(1 - shared_weight(their_distinct, distinct, their_shares).T, 0, 1 - SLACK)
+            limit = (1 - apart) * (1 - their) / (1 - apart * their)
+            for i, row in enumerate(limit):
+                for j in np.argsort(-row, kind="stable"):
+                    if row[j] < threshold - SLACK:
+                        break
+                    if similarity(every[i], their_every[j]) >= threshold:
+                        links.append((ids[i], others[j]))
+                        break
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return meet(wanted, groups, texts.select("id", "text"), compare)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -326,11 +325,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
             groups = buckets.select("id", "label", "bucket")
             if turn and bands > 1:
                 groups = groups.union(finer(buckets, bands, turn))
-            pairs = candidates(groups, turn)
+            new = similarities(candidates(groups, turn), texts).filter(F.col("similarity") >= threshold).select("a", "b")
         else:
             mixed = buckets.select("id", "label").distinct()
-            pairs = remaining(mixed.join(texts.withColumnRenamed("doc_id", "id"), "id"), threshold).checkpoint()
-        new = similarities(pairs, texts).filter(F.col("similarity") >= threshold).select("a", "b").checkpoint()
+            new = class_links(mixed.join(texts.withColumnRenamed("doc_id", "id"), "id").checkpoint(), threshold)
+        new = new.checkpoint()
         if new.isEmpty():
             continue
         links = new.union(labels.select("id", "label")) if labels is not None else new

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
+from basketry.llm.groups import GROUP, meet, shared_weight
 from basketry.llm.text_hash import chunks, mix
 
 WORDS = 3
@@ -35,10 +36,6 @@ WORDS = 3
 PERCENT = 90
 #: Partitions into groups, each by another hash.
 PARTITIONS = 2
-#: Larger groups are split into parts of about so many texts.
-GROUP = 128
-#: Tokens that a group's matrix holds at a time.
-COLUMNS = 4096
 
 _SALT = np.uint64(0xD1B54A32D192ED03)
 
@@ -139,28 +136,9 @@ def in_groups(sets: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of each set of ``rows`` with each of ``columns``."""
-    sets = [*rows, *columns]
-    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    known, at, holders = np.unique(every, return_inverse=True, return_counts=True)
-    place = np.cumsum(holders > 1) - 1
-    kept = holders[at] > 1
-    at, owner = place[at[kept]], owner[kept]
-    order = np.argsort(at, kind="stable")
-    at, owner = at[order], owner[order]
-    total = np.zeros((len(rows), len(columns)), np.float32)
-    for first in range(0, int(at[-1]) + 1 if len(at) else 0, COLUMNS):
-        a, b = np.searchsorted(at, [first, first + COLUMNS])
-        holds = np.zeros((len(sets), COLUMNS), np.float32)
-        holds[owner[a:b], at[a:b] - first] = 1
-        total += holds[: len(rows)] @ holds[len(rows) :].T
-    return total
-
-
 def linked(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of ``a`` and ``b`` link."""
-    common = overlaps(a, b).astype(np.int64)
+    common = shared_weight(a, b).astype(np.int64)
     sizes = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b])
     return 100 * common >= percent * (sizes - common)
 
@@ -234,16 +212,7 @@ def groups_to_open(sets: DataFrame, groups: DataFrame, labels: DataFrame, percen
 
 
 def links_across(sets: DataFrame, groups: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join sets with members of the groups they are to look into.
-
-    A group meets at most about ``GROUP`` sets at a time.
-    """
-    visits = wanted.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("turns"))
-    turn = F.pmod(F.xxhash64("id"), F.col("turns")).alias("turn")
-    asking = wanted.join(visits, "group").select("id", "group", turn).join(sets.select("id", "tokens"), "id")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn")
-    opened = groups.join(visits, "group").join(sets, "id").select("id", "group", every, "tokens")
-    opened = opened.toDF("id", "group", "turn", "tokens")
+    """Links ``a``, ``b`` that join sets with members of the groups they are to look into."""
 
     def compare(asking: pa.Table, group: pa.Table) -> pa.Table:
         ids, tokens = members(asking)
@@ -256,8 +225,7 @@ def links_across(sets: DataFrame, groups: DataFrame, wanted: DataFrame, percent:
             near[np.flatnonzero(enough), len(ids) :] = found
         return spanning(np.concatenate([ids, others]), near | near.T)
 
-    by = "group", "turn"
-    return asking.groupBy(*by).cogroup(opened.groupBy(*by)).applyInArrow(compare, "a long, b long").filter("a <> b")
+    return meet(wanted, groups, sets.select("id", "tokens"), compare, GROUP).filter("a <> b")
 
 
 def set_join(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import components
 from basketry.llm.licenses import scan
-from basketry.llm.near_duplicates import near_duplicates, remaining
+from basketry.llm.near_duplicates import class_links, classes_to_open, near_duplicates, rare_runs
 from basketry.llm.toxicity import fit, score
 from basketry.llm.url_filters import filter_captures, intervals
 
@@ -74,9 +74,23 @@ def test_links_between_texts_that_no_hub_joins(spark):
     runs = [{tuple(row[i : i + 5]) for i in range(len(row) - 4)} for row in rows]
     expected = {(i, j) for j in range(300) for i in range(j) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])}
     docs = spark.createDataFrame([(i, i, " ".join(row)) for i, row in enumerate(rows)], "id long, label long, text string")
-    found = {tuple(r) for r in remaining(docs, 0.8).collect()}
-    assert 10 <= len(expected) < 300 and expected <= found
-    assert len(found) < 2 * len(expected)
+    found = {tuple(sorted(r)) for r in class_links(docs, 0.8).collect()}
+    assert 10 <= len(expected) < 300 and expected == found
+
+
+def test_texts_meet_a_large_class_by_groups(spark):
+    # Made up for the test: a class of 600 near copies and texts that lie just out of its reach.
+    draw = random.Random(6)
+    template = text(draw, 300)
+    members = [edited(draw, template, 1) for _ in range(600)]
+    outside = [[f"own{i}x{n}" if n % 60 < 9 else word for n, word in enumerate(template)] for i in range(40)]
+    rows = [(i, 0 if i < 600 else i, " ".join(row)) for i, row in enumerate([*members, *outside])]
+    docs = spark.createDataFrame(rows, "id long, label long, text string")
+    groups = docs.select("id", F.when(F.col("label") == 0, F.col("id") % 5).otherwise(F.col("id")).alias("group"))
+    groups = groups.withColumn("members", F.when(F.col("id") < 600, 600).otherwise(1))
+    looks = classes_to_open(rare_runs(docs, 0.8), groups, 0.8).collect()
+    assert {r.id for r in looks} <= set(range(600, 640)) and len(looks) <= 40 * 5
+    assert class_links(docs, 0.8).count() == 0
 
 
 def test_components_of_chains_and_stars(spark):
