@@ -9,8 +9,8 @@ match and looks no further.  Encodings that meet there are joined as they are.
 Parts between such seams are short words as a rule, and equal ones are encoded
 once.
 
-A part that is long is halved again and again.  Near a join inside it, tokens
-can differ from those of the whole.  A window over the join is therefore encoded
+Each match of the split pattern is halved again and again, down to a few bytes.  Near
+a join inside it, tokens can differ from those of the whole.  A window over the join is therefore encoded
 again.  A token sequence is the encoding of its bytes exactly if every two
 neighbouring tokens are the encoding of their joint bytes, so the window grows
 until this holds at both of its ends.
@@ -34,12 +34,17 @@ from pyspark.sql import types as T
 from basketry.llm.arrow import python_column
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 12
-MEMO_PARTS = 1 << 18
+#: Longer stretches of a match are halved.
+LEAF_BYTES = 12
+#: Tokens are remembered for so many parts, none of them longer than MEMO_CHARS.
+#: Longer parts hardly recur.
+MEMO_PARTS = 1 << 17
+MEMO_CHARS = 32
 
 # White space, then other characters.  Python counts the separators 1C to 1F as
 # white space, the split pattern does not.
 _PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_MATCH = regex.compile(PATTERN)
 
 
 class Codec(dict):
@@ -48,9 +53,9 @@ class Codec(dict):
     As a mapping it holds the packed tokens of the parts met so far.
     """
 
-    def __init__(self, ranks: dict[bytes, int], leaf_chars: int = LEAF_CHARS):
+    def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = LEAF_BYTES):
         super().__init__()
-        self.leaf_chars = leaf_chars
+        self.leaf_bytes = leaf_bytes
         self.leaf = tiktoken.Encoding("leaf", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.bytes_of = {rank: token for token, rank in ranks.items()}
 
@@ -61,17 +66,15 @@ class Codec(dict):
         return b"".join(map(self.__getitem__, _PART.findall(text)))
 
     def __missing__(self, part: str) -> bytes:
-        if len(part) <= self.leaf_chars:
-            ids = self.leaf.encode_ordinary(part)
-        else:
-            ids = [i for match in regex.finditer(PATTERN, part) for i in self.encode_match(match[0].encode())]
+        ids = [i for match in _MATCH.finditer(part) for i in self.encode_match(match[0].encode())]
         packed = np.array(ids, "<u4").tobytes()
-        self[part] = packed
+        if len(part) <= MEMO_CHARS:
+            self[part] = packed
         return packed
 
     def encode_match(self, data: bytes) -> list[int]:
         """The tokens of one match of the split pattern."""
-        if len(data) <= self.leaf_chars:
+        if len(data) <= self.leaf_bytes:
             return self.leaf._encode_single_piece(data)
         half = len(data) // 2
         return self.join(self.encode_match(data[:half]), self.encode_match(data[half:]))
@@ -98,9 +101,9 @@ class Codec(dict):
 
 
 @lru_cache(maxsize=2)
-def _codec(lines: bytes, leaf_chars: int) -> Codec:
+def _codec(lines: bytes, leaf_bytes: int) -> Codec:
     pairs = (line.split() for line in lines.splitlines())
-    return Codec({base64.b64decode(token): int(rank) for token, rank in pairs}, leaf_chars)
+    return Codec({base64.b64decode(token): int(rank) for token, rank in pairs}, leaf_bytes)
 
 
 def _vocabulary(df: DataFrame, path: str | None):
@@ -110,7 +113,7 @@ def _vocabulary(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, ranks_path: str | None = None, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str | None = None, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of ``text`` as packed little-endian
     unsigned 32-bit integers, without special tokens.
 
@@ -121,7 +124,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, leaf_chars: int = LEA
     lines = _vocabulary(docs, ranks_path)
 
     def convert():
-        codec = _codec(lines.value, leaf_chars)
+        codec = _codec(lines.value, leaf_bytes)
         return lambda texts: [codec.encode(text or "") for text in texts.to_pylist()]
 
     return docs.withColumn("token_ids", python_column("text", T.BinaryType(), convert))
@@ -132,7 +135,7 @@ def decode(tokens: DataFrame, ranks_path: str | None = None) -> DataFrame:
     lines = _vocabulary(tokens, ranks_path)
 
     def convert():
-        codec = _codec(lines.value, LEAF_CHARS)
+        codec = _codec(lines.value, LEAF_BYTES)
         return lambda rows: [codec.decode(np.frombuffer(ids or b"", "<u4").tolist()) for ids in rows.to_pylist()]
 
     return tokens.withColumn("decoded", python_column("token_ids", T.BinaryType(), convert))
