@@ -8,11 +8,15 @@ one account sending a third of all lines still yields a bounded group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions import NEGATIVE_WORD, POSITIVE_WORD, mentions
+from basketry.functions import NEGATIVE_WORD, POSITIVE_WORD, mentions, product_category
+from basketry.operators.cleaning import with_purchase_day
 from basketry.operators.ranking import ntile_of_rank, rank_rows
+from basketry.schemas import RAW_COLUMNS
 
 MONTH_TEXT = "yyyy-MM"
 
@@ -72,6 +76,48 @@ def category_running_revenue(purchases: DataFrame) -> DataFrame:
     return daily.withColumn("running_revenue", F.sum("revenue").over(upto).cast("decimal(38,2)"))
 
 
+def late_revenue_estimate(
+    lines: DataFrame, last_day: dt.date, first_day: dt.date, settled_after: int = 180, recent_days: int = 60
+) -> DataFrame:
+    """Expected final revenue of recent purchase days, of which part is still to land.
+
+    How complete a day's revenue is at an age comes from days that are settled: the
+    share that had landed by then of all that landed within ``settled_after`` days.
+    ``first_day`` and ``last_day`` are the first and last landing day of ``lines``.
+    """
+    copies = [c for c in RAW_COLUMNS if c != "purchase_date"]
+    dated = with_purchase_day(lines.where(F.col("product_id").isNotNull())).where(F.col("purchase_day").isNotNull())
+    landed = dated.groupBy(*copies, "purchase_date", "purchase_day").agg(F.min("run_date").alias("landed"))
+    # One row for each category, purchase day and lag carries all that follows.
+    daily = landed.groupBy(
+        product_category("product_id").alias("product_category"),
+        "purchase_day",
+        F.datediff("landed", "purchase_day").alias("lag"),
+    ).agg(F.sum(F.coalesce("total_price", F.lit(0))).cast("decimal(38,2)").alias("revenue"))
+    daily = daily.withColumn("age", F.datediff(F.lit(last_day), "purchase_day")).checkpoint()
+
+    settled = daily.where((F.col("age") >= settled_after) & (F.col("purchase_day") >= F.lit(first_day)))
+    by_lag = settled.where(F.col("lag") <= settled_after).groupBy("lag").agg(F.sum("revenue").alias("revenue"))
+    ages = F.explode(F.sequence(F.lit(1), F.lit(recent_days))).alias("age")
+    on_time = F.when(F.col("lag") <= F.col("age"), F.col("revenue")).otherwise(F.lit(0))
+    complete = by_lag.select("lag", "revenue", ages).groupBy("age").agg(
+        F.sum(on_time).cast("double").alias("landed"), F.sum("revenue").cast("double").alias("whole")
+    )
+    complete = complete.select("age", F.when(F.col("whole") != 0, F.col("landed") / F.col("whole")).alias("completeness"))
+
+    recent = daily.where(F.col("age").between(1, recent_days)).groupBy("product_category", "purchase_day", "age").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+    )
+    expected = F.when(F.col("completeness") > 0, F.col("revenue").cast("double") / F.col("completeness"))
+    return recent.join(F.broadcast(complete), "age", "left").select(
+        "product_category",
+        F.col("purchase_day").alias("purchase_date"),
+        "revenue",
+        "completeness",
+        expected.alias("expected_revenue"),
+    )
+
+
 def revenue_anomaly_days(purchases: DataFrame, baseline_days: int = 28, sigmas: float = 3.0) -> DataFrame:
     """Category days whose revenue exceeds the mean plus ``sigmas`` sample
     standard deviations of the preceding ``baseline_days`` calendar days.

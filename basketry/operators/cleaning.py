@@ -184,7 +184,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     third of the lines) collapses on the map side.  ``order`` must be unique
     within a key for the winner to be deterministic.
     """
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values]).alias("w")
+    packed = F.struct(*order, *[c for c in values if c not in order]).alias("w")
     return rows.groupBy(*keys).agg(F.max(packed).alias("w")).select(
         *keys, *[F.col(f"w.{c}").alias(c) for c in values]
     )

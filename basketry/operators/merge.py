@@ -235,3 +235,39 @@ def daily_load_history(lines: DataFrame, facts: DataFrame, layout: str = MONTH_F
         (after - F.col("inserted") - F.col("updated")).cast("bigint").alias("kept"),
         after.cast("bigint").alias("rows_after"),
     )
+
+
+def latest_loads(lines: DataFrame, layout: str = MONTH_FIRST) -> DataFrame:
+    """Per customer what the latest load that had a line of theirs left in the fact table,
+    every landing day loaded at midnight UTC after it.  Also has ``run_date``."""
+    accepted, _ = split_load_rows(lines, layout)
+    order = ["run_date", "source_file", "line_no"]
+    won = latest_per_key(accepted, ["customer_id"], order, [*_VALUE_COLUMNS, "run_date"])
+    return won.select(
+        "customer_id",
+        "product_id",
+        F.col("purchase_day").alias("purchase_date"),
+        "quantity",
+        *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("product_price", "total_price", "rating")],
+        "review",
+        product_category("product_id").alias("product_category"),
+        F.timestamp_seconds((F.unix_date("run_date").cast("long") + 1) * 86_400).alias("updated_at"),
+        "run_date",
+    )
+
+
+def withdraw_day(facts: DataFrame, lines: DataFrame, first_facts: DataFrame, day) -> DataFrame:
+    """The fact table as if nothing had landed on ``day``.
+
+    ``facts`` is the table after the loads of ``lines``, ``first_facts`` the one before
+    them.  Only customers whose latest load was that of ``day`` change.  They get back
+    the row of their latest other load, or the rows they had before all loads.
+    """
+    latest = latest_loads(lines).where(F.col("run_date") == F.lit(day)).select("customer_id")
+    earlier = latest_loads(lines.where(F.col("run_date") != F.lit(day)).join(latest, "customer_id", "left_semi"))
+    kept = facts.join(latest, "customer_id", "left_anti")
+    # Rows that a customer has several times stay as many.
+    restored = merge_upsert(facts.join(earlier.select("customer_id"), "customer_id", "left_semi"), earlier)
+    lost = latest.join(earlier.select("customer_id"), "customer_id", "left_anti")
+    first = first_facts.join(lost, "customer_id", "left_semi")
+    return kept.select(*FACT_COLUMNS).unionByName(restored).unionByName(first.select(*FACT_COLUMNS))

@@ -173,6 +173,21 @@ def report_changes_after_load(spark: SparkSession, folder: str, run_date: dt.dat
     return reports.sales_changes(purchase_facts(spark, folder), winners)
 
 
+def withdraw_landed_day(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Take one landing day, by default the last but one, back out of a fact table into
+    which all days were loaded, and rebuild the reports; returns the fact table."""
+    lines, stored = purchase_lines(spark, folder), purchase_facts(spark, folder)
+    if day is None:
+        day = lines.where(F.col("run_date") < F.lit(latest_run_date(lines))).agg(F.max("run_date")).first()[0]
+    if day is None or lines.where(F.col("run_date") == F.lit(day)).isEmpty():
+        raise FileNotFoundError(f"no landed lines for run_date {day}")
+    db = open_warehouse(spark, merge.merge_upsert(stored, merge.latest_loads(lines)))
+    name = f"{db}.{FACTS}"
+    warehouse.replace_table(spark, merge.withdraw_day(spark.table(name), lines, stored, day), name)
+    rebuild_reports(spark, db)
+    return spark.table(name)
+
+
 def repair_keys(spark: SparkSession, db: str) -> DataFrame:
     """Leave one row per customer in the fact table of ``db`` and move the others to its
     table ``surplus_transactions``; returns the fact table.
@@ -382,6 +397,25 @@ FROM before b FULL JOIN after a
 WHERE coalesce(b.orders, 0) <> coalesce(a.orders, 0) OR coalesce(b.sales, 0) <> coalesce(a.sales, 0)
 """
 
+WITHDRAW_LANDED_DAY_SQL = f"""
+WITH acc AS ({_ACCEPTED}),
+days AS (SELECT DISTINCT run_date FROM purchase_lines ORDER BY 1 DESC LIMIT 2),
+win AS (
+  SELECT * FROM acc WHERE run_date <> (SELECT min(run_date) FROM days)
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY run_date DESC, source_file DESC, line_no DESC) = 1
+),
+src AS (
+  SELECT customer_id, product_id, day AS purchase_date, quantity, product_price, total_price, rating, review,
+         {_CATEGORY} AS product_category,
+         CAST(CAST(run_date + INTERVAL 1 DAY AS TIMESTAMP) AS TIMESTAMPTZ) AS updated_at
+  FROM win
+)
+SELECT {_FACT_COLS} FROM purchase_facts
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM src)
+UNION ALL SELECT s.* FROM purchase_facts t JOIN src s ON t.customer_id = s.customer_id
+UNION ALL SELECT * FROM src WHERE customer_id NOT IN (SELECT customer_id FROM purchase_facts WHERE customer_id IS NOT NULL)
+"""
+
 REPAIR_FACT_KEYS_SQL = f"""
 SELECT {_FACT_COLS} FROM purchase_facts
 QUALIFY customer_id IS NULL OR row_number() OVER (

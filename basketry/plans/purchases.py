@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.categories import category_case_sql
-from basketry.operators import analytics, approx, cleaning, models
+from basketry.operators import analytics, approx, cleaning, models, rings
 from basketry.plans.loads import latest_run_date
 from basketry.sources.tables import purchase_facts, purchase_lines
 
@@ -134,6 +134,62 @@ WHERE has_purchases AND purchase_date - first_day >= 28 AND revenue > baseline_m
 """
 
 
+def late_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of the latest 60 purchase days as it stands and as it will be once late
+    purchases have landed."""
+    lines = purchase_lines(spark, folder)
+    first, last = lines.agg(F.min("run_date"), F.max("run_date")).first()
+    return analytics.late_revenue_estimate(lines, last, first)
+
+
+LATE_REVENUE_ESTIMATE_SQL = f"""
+WITH bounds AS (SELECT min(run_date) AS first_day, max(run_date) AS last_day FROM purchase_lines),
+p AS (
+  SELECT {_CATEGORY} AS product_category, day, coalesce(total_price, 0) AS price, date_diff('day', day, landed) AS lag,
+         date_diff('day', day, last_day) AS age, day >= first_day AS in_range
+  FROM (
+    SELECT customer_id, product_id, purchase_date, quantity, product_price, total_price, rating, review,
+           CAST(try_strptime(trim(purchase_date), '%m-%d-%Y') AS DATE) AS day, min(run_date) AS landed
+    FROM purchase_lines
+    WHERE product_id IS NOT NULL AND regexp_full_match(trim(purchase_date), '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+      AND try_strptime(trim(purchase_date), '%m-%d-%Y') IS NOT NULL
+    GROUP BY ALL
+  ), bounds
+),
+c AS (
+  SELECT a.age, CAST(sum(price) FILTER (WHERE lag <= a.age) AS DOUBLE)
+                / nullif(CAST(sum(price) FILTER (WHERE lag <= 180) AS DOUBLE), 0) AS completeness
+  FROM p, range(1, 61) a(age) WHERE p.age >= 180 AND in_range GROUP BY a.age
+),
+r AS (SELECT product_category, day, age, sum(price) AS revenue FROM p WHERE age BETWEEN 1 AND 60 GROUP BY ALL)
+SELECT product_category, day AS purchase_date, CAST(revenue AS DECIMAL(38,2)) AS revenue, completeness,
+       CASE WHEN completeness > 0 THEN CAST(revenue AS DOUBLE) / completeness END AS expected_revenue
+FROM r LEFT JOIN c USING (age)
+"""
+
+
+def review_copy_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rings of customers who sent the same long reviews, directly or through others."""
+    return rings.review_copy_rings(purchase_lines(spark, folder))
+
+
+REVIEW_COPY_RINGS_SQL = """
+WITH RECURSIVE sent AS (
+  SELECT DISTINCT customer_id, review FROM purchase_lines
+  WHERE length(review) >= 200 AND customer_id IS NOT NULL AND customer_id <> 9999999999
+),
+shared AS (SELECT * FROM sent WHERE review IN (SELECT review FROM sent GROUP BY 1 HAVING count(*) > 1)),
+reached(customer_id, other) AS (
+  SELECT customer_id, customer_id FROM shared
+  UNION
+  SELECT r.customer_id, b.customer_id
+  FROM reached r JOIN shared a ON r.other = a.customer_id JOIN shared b ON a.review = b.review
+),
+ring AS (SELECT customer_id, min(other) AS ring_id, count(*) AS ring_customers FROM reached GROUP BY 1)
+SELECT customer_id, ring_id, ring_customers, count(*) AS shared_reviews FROM ring JOIN shared USING (customer_id) GROUP BY ALL
+"""
+
+
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: purchases, spend, first and last day, categories."""
     return analytics.customer_lifetime_summary(_purchases(spark, folder))
