@@ -13,10 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions import NEGATIVE_WORD, POSITIVE_WORD, mentions, product_category
-from basketry.operators.cleaning import with_purchase_day
+from basketry.functions import NEGATIVE_WORD, POSITIVE_WORD, mentions
+from basketry.operators.cleaning import landed_purchases
 from basketry.operators.ranking import ntile_of_rank, rank_rows
-from basketry.schemas import RAW_COLUMNS
 
 MONTH_TEXT = "yyyy-MM"
 
@@ -85,15 +84,11 @@ def late_revenue_estimate(
     share that had landed by then of all that landed within ``settled_after`` days.
     ``first_day`` and ``last_day`` are the first and last landing day of ``lines``.
     """
-    copies = [c for c in RAW_COLUMNS if c != "purchase_date"]
-    dated = with_purchase_day(lines.where(F.col("product_id").isNotNull())).where(F.col("purchase_day").isNotNull())
-    landed = dated.groupBy(*copies, "purchase_date", "purchase_day").agg(F.min("run_date").alias("landed"))
     # One row for each category, purchase day and lag carries all that follows.
-    daily = landed.groupBy(
-        product_category("product_id").alias("product_category"),
-        "purchase_day",
-        F.datediff("landed", "purchase_day").alias("lag"),
-    ).agg(F.sum(F.coalesce("total_price", F.lit(0))).cast("decimal(38,2)").alias("revenue"))
+    lag = F.datediff("landed", "purchase_day").alias("lag")
+    daily = landed_purchases(lines).groupBy("product_category", "purchase_day", lag).agg(
+        F.sum(F.coalesce("total_price", F.lit(0))).cast("decimal(38,2)").alias("revenue")
+    )
     daily = daily.withColumn("age", F.datediff(F.lit(last_day), "purchase_day")).checkpoint()
 
     settled = daily.where((F.col("age") >= settled_after) & (F.col("purchase_day") >= F.lit(first_day)))

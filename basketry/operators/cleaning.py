@@ -142,6 +142,14 @@ def valid_purchases(lines: DataFrame) -> DataFrame:
     )
 
 
+def landed_purchases(lines: DataFrame) -> DataFrame:
+    """The rows of ``valid_purchases`` with ``landed``, the first landing day of their
+    copies."""
+    dated = with_purchase_day(filter_not_null(lines, ["product_id"])).where(F.col("purchase_day").isNotNull())
+    found = dated.groupBy(*RAW_COLUMNS, "purchase_day").agg(F.min("run_date").alias("landed"))
+    return found.withColumn("product_category", product_category("product_id"))
+
+
 def quarantine_bad_dates(lines: DataFrame, layout: str = MONTH_FIRST) -> DataFrame:
     """Rows whose date text is non-blank and unreadable, with a reason.
 

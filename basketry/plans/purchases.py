@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.categories import category_case_sql
 from basketry.operators import analytics, approx, cleaning, models, rings
 from basketry.plans.loads import latest_run_date
-from basketry.sources.tables import purchase_facts, purchase_lines
+from basketry.sources.tables import purchase_facts, purchase_lines, rated_purchases
 
 _CATEGORY = category_case_sql("product_id")
 
@@ -397,3 +397,15 @@ def review_rating_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model = models.high_rating_classifier(purchase_facts(spark, folder))
     unrated = purchase_lines(spark, folder).where(F.col("rating").isNull() & F.col("review").isNotNull())
     return models.score_reviews(model, unrated.select("source_file", "line_no", "review"))
+
+
+def fair_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ratings without their customers' habits of rating kindly or harshly."""
+    return models.fair_ratings(rated_purchases(spark, folder))
+
+
+def repurchase_prediction(spark: SparkSession, folder: str, horizon: int = 90) -> DataFrame:
+    """Chance of each customer to buy again within 90 days, with what the latest 90 days
+    showed."""
+    lines = purchase_lines(spark, folder)
+    return models.repurchase_prediction(cleaning.landed_purchases(lines), latest_run_date(lines), horizon)
