@@ -36,6 +36,8 @@ WORDS = 3
 PERCENT = 90
 #: Partitions into groups, each by another hash.
 PARTITIONS = 2
+#: Up to so many ids, 8 bytes each, are sent to every executor.
+SENT_IDS = 1 << 21
 
 _SALT = np.uint64(0xD1B54A32D192ED03)
 
@@ -66,49 +68,67 @@ def least_overlap(n: Column, percent: int) -> Column:
     return F.call_function("div", n * percent + 99, F.lit(100))
 
 
-def lowest_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, number of tokens, a digest of the set (NULL if empty) and its lowest
-    tokens: one more than twice as many as a linked set may lack."""
+def digest_of(tokens: np.ndarray) -> tuple[bytes, int]:
+    """A digest that tells sets apart, and its first 64 bits."""
+    digest = hashlib.md5(tokens.tobytes()).digest()
+    return digest, int.from_bytes(digest[:8], "little", signed=True)
+
+
+def described(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, number of tokens, digest of the set (NULL if it is empty) and ``key``, the
+    first 64 bits of the digest."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sizes, digests, lowest = [], [], []
-            for tokens in token_sets(part.column("text"), words):
-                sizes.append(len(tokens))
-                digests.append(hashlib.md5(tokens.tobytes()).digest() if len(tokens) else None)
-                lowest.append(tokens[: 2 * spared(len(tokens), percent) + 1])
+            sets = [(len(x), *digest_of(x)) for x in token_sets(part.column("text"), words)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": part.column("doc_id"),
-                    "n": pa.array(sizes, pa.int64()),
-                    "digest": pa.array(digests, pa.binary()),
-                    "lowest": longs(lowest),
+                    "n": pa.array([n for n, _, _ in sets], pa.int64()),
+                    "digest": pa.array([digest if n else None for n, digest, _ in sets], pa.binary()),
+                    "key": pa.array([key for _, _, key in sets], pa.int64()),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(batches, "doc_id long, n long, digest binary, lowest array<long>")
+    return docs.select("doc_id", "text").mapInArrow(batches, "doc_id long, n long, digest binary, key long")
+
+
+def lowest_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``key`` of the set and ``token`` for the lowest tokens of each text: one more
+    than twice as many as a linked set may lack."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            keys, lowest = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for tokens in token_sets(part.column("text"), words):
+                held = tokens[: 2 * spared(len(tokens), percent) + 1]
+                keys.append(np.full(len(held), digest_of(tokens)[1]))
+                lowest.append(held)
+            yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys), "token": np.concatenate(lowest).view(np.int64)})
 
+    return docs.select("text").mapInArrow(batches, "key long, token long")
 
-def with_partners(found: DataFrame, percent: int) -> DataFrame:
+
+def with_partners(sets: DataFrame, lowest: DataFrame, percent: int) -> DataFrame:
     """``id`` of the sets that may have a link to a different one.
 
-    Take the tokens that two linked sets share, from the lowest hash up.  In either set
-    at most the spared number of others come between.  So the first of them, one more
-    than the smaller set spares, are among the lowest tokens of both.  A set goes if too
-    few of its lowest tokens are held by another.
+    ``sets`` has ``id``, ``n`` and ``key``.  Take the tokens that two linked sets share, from
+    the lowest hash up.  In either set at most the spared number of others come
+    between.  So the first of them, one more than the smaller set spares, are among
+    the lowest tokens of both.  A set goes if too few of its lowest tokens are held by
+    another.
 
     Tokens meet in one aggregate that is combined before the shuffle, so neither many
     copies nor frequent tokens weigh on a task.
     """
-    found = found.withColumn("key", F.xxhash64("digest"))
-    holders = found.select("key", F.explode("lowest").alias("token")).groupBy("token").agg(
-        F.min("key").alias("key"), F.max("key").alias("other")
-    )
+    holders = lowest.groupBy("token").agg(F.min("key").alias("key"), F.max("key").alias("other"))
     alone = holders.filter("key = other").groupBy("key").agg(F.count("*").alias("alone"))
-    sets = found.groupBy("digest", "key", "n").agg(F.min("doc_id").alias("id"), F.first(F.size("lowest")).alias("lowest"))
-    smallest = least_overlap(F.col("n"), percent)
+
+    n = F.col("n")
+    smallest = least_overlap(n, percent)
+    held = F.least(n, 2 * (n - smallest) + 1)
     shared = F.least(smallest - least_overlap(smallest, percent) + 1, smallest)
-    return sets.join(alone, "key", "left").filter(F.col("lowest") - F.coalesce("alone", F.lit(0)) >= shared).select("id")
+    return sets.join(alone, "key", "left").filter(held - F.coalesce("alone", F.lit(0)) >= shared).select("id")
 
 
 def grouped_tokens(texts: DataFrame, words: int) -> DataFrame:
@@ -237,10 +257,12 @@ def set_join(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> Dat
     none and link with nothing, not even each other.
     """
     docs = docs.select("doc_id", "text")
-    found = lowest_tokens(docs, words, percent).checkpoint()
-    filled = found.filter("digest is not null")
-    chosen = with_partners(filled, percent).withColumnRenamed("id", "doc_id")
-    texts = docs.join(chosen, "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
+    found = described(docs, words).checkpoint()
+    copies = found.filter("digest is not null").groupBy("digest", "key", "n").agg(F.min("doc_id").alias("id"))
+    chosen = with_partners(copies, lowest_tokens(docs, words, percent), percent).checkpoint()
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)  # so that no text is shuffled
+    texts = docs.join(chosen.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
     sets = grouped_tokens(texts, words).checkpoint()
     groups = in_groups(sets).checkpoint()
     labels = components(links_within(groups.filter("alike > 1").join(sets, "id"), percent))
@@ -248,7 +270,6 @@ def set_join(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> Dat
     across = links_across(sets, groups, groups_to_open(sets, groups, labels, percent), percent).checkpoint()
     if not across.isEmpty():
         labels = components(across.union(labels.select("id", "label")))
-    copies = filled.groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = copies.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("first"))
     return found.join(first, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")

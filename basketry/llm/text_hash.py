@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -79,11 +79,11 @@ class Words:
 
 
 def _bits(n: int) -> int:
-    return max(21, int(n).bit_length())
+    return max(19, int(n).bit_length())
 
 
 def chunks(texts: pa.Array, is_word: np.ndarray = NOT_BLANK) -> Iterator[tuple[int, Words]]:
-    """The words of an Arrow array of texts, about a megabyte at a time, each with
+    """The words of an Arrow array of texts, about a quarter megabyte at a time, each with
     the position of its first text.  NULL texts are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
