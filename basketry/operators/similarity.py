@@ -1,25 +1,29 @@
 """Near-duplicate texts by word-shingle Jaccard similarity.
 
-An exact set-similarity self-join with prefix filtering (Vernica, Carey and
-Li, "Efficient parallel set-similarity joins using MapReduce", SIGMOD 2010):
+An exact set-similarity self-join by signatures of parts (after Arasu, Ganti and
+Kaushik, "Efficient exact set-similarity joins", VLDB 2006):
 
 1. Each text becomes its set of word 3-shingles.
-2. Shingles are ordered globally, rarest first (document frequency, then
-   the shingle text).  Two sets with Jaccard >= t must share at least one of
-   the first ``|s| - ceil(t * |s|) + 1`` shingles of either set, so only
-   texts sharing a prefix shingle become candidates.  Rarest-first keeps the
-   prefix groups small.
-3. Candidates also pass the length filter ``t * |a| <= |b| <= |a| / t``.
-4. The Jaccard index of each candidate is computed exactly from the two
-   shingle sets, and pairs reaching the threshold are kept.
-
-No pair is missed at or above the threshold, and no all-pairs comparison of
-texts is made.
+2. Two sets with Jaccard >= t differ in at most ``(1 - t) / (1 + t)`` of their
+   summed sizes.  The shingles are dealt by their hash into one part more than
+   that, so the two sets agree wholly in some part.  Only texts that agree in a
+   part become candidates.
+3. The number of parts depends on the size of the sets.  Sizes are put in classes
+   so wide that sets of a pair are in the same class or in neighbouring ones, and each
+   text is dealt by its own class and by the next one.
+4. The Jaccard index of each candidate is computed exactly from the two texts.
+
+No pair is missed at or above the threshold.  A part has about ten shingles at a
+threshold of 0.9, so texts that only share some phrases, however frequent, hardly
+ever meet, and the work grows with the number of texts and of close pairs.  Lower
+thresholds have smaller parts and so more candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.ranking import rank_rows
@@ -27,67 +31,83 @@ from basketry.operators.ranking import rank_rows
 _NOT_WORD = r"[^\p{L}\p{Nd}]+"
 
 
-def doc_shingles(texts: DataFrame, size: int = 3) -> DataFrame:
-    """Distinct (tid, shingle) rows from (tid, text): every run of ``size``
-    consecutive words of each text, words being maximal runs of letters or
-    digits, lower-cased.  Texts with fewer than ``size`` words give no rows.
+def shingle_set(text: Column, size: int = 3) -> Column:
+    """The distinct runs of ``size`` consecutive words of a text, words being maximal
+    runs of letters or digits, lower-cased.  Texts with fewer words have none."""
+    words = F.filter(F.split(F.lower(text), _NOT_WORD), lambda word: word != "")
 
-    Words are exploded with their positions and joined into shingles with
-    ``lead`` over a per-text window, which the text's length bounds.
-    """
-    words = texts.select(
-        "tid", F.posexplode(F.split(F.lower(F.col("text")), _NOT_WORD)).alias("pos", "word")
-    ).where(F.col("word") != "")
-    order = Window.partitionBy("tid").orderBy("pos")
-    following = [F.lead("word", k).over(order) for k in range(1, size)]
-    grams = words.select("tid", F.concat_ws(" ", F.col("word"), *following).alias("shingle"), following[-1].alias("_last"))
-    return grams.where(F.col("_last").isNotNull()).select("tid", "shingle").distinct()
+    def runs(found: Column) -> Column:
+        last = F.size(found) - (size - 1)
+        starts = F.slice(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), F.lit(1), F.greatest(last, F.lit(0)))
+        return F.transform(starts, lambda i: F.array_join(F.slice(found, i, size), " "))
 
+    # The text is split once for all its runs.
+    return F.array_distinct(F.flatten(F.transform(F.array(words), runs)))
 
-def _prefix_length(n: Column, threshold: float) -> Column:
-    return n - F.ceil(F.lit(threshold) * n).cast("int") + 1
 
+def _class_width(threshold: float) -> float:
+    """Width of a size class on the logarithmic scale, a little over that of a pair."""
+    return -math.log(threshold) + 1e-9
 
-def near_duplicate_pairs(texts: DataFrame, column: str, threshold: float = 0.9, size: int = 3) -> DataFrame:
-    """Unordered pairs of distinct texts (text_a < text_b) whose shingle
-    sets have Jaccard similarity >= ``threshold``, with the similarity.
 
-    Texts get dense integer ids (in text order) first, so the windows and
-    joins below are keyed by small integers rather than long strings; the
-    ids and the shingles are checkpointed once and reused by every step.
-    """
-    distinct = texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct()
-    ids = rank_rows(distinct, [F.col("text").asc()], rank_col="tid")
-    shingles = doc_shingles(ids, size).checkpoint(eager=True)
-    frequency = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
-    sizes = shingles.groupBy("tid").agg(F.count(F.lit(1)).alias("n"))
-    counted = shingles.join(frequency, "shingle").join(sizes, "tid")
-    rarest_first = Window.partitionBy("tid").orderBy("df", "shingle")
-    prefixes = counted.withColumn("_rank", F.row_number().over(rarest_first)).where(
-        F.col("_rank") <= _prefix_length(F.col("n"), threshold)
+def _size_class(n: Column, threshold: float) -> Column:
+    return F.floor(F.log(n) / F.lit(_class_width(threshold)))
+
+
+def _parts(size_class: Column, threshold: float) -> Column:
+    """More parts than close sets of this class, or of it and the one below, differ in."""
+    largest = F.exp((size_class + 1) * F.lit(_class_width(threshold)))
+    return F.floor(largest * F.lit(2 * (1 - threshold) / (1 + threshold)) + F.lit(1e-6)) + 1
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """``a`` < ``b`` and their sizes ``n_a`` and ``n_b`` for all sets that may reach the
+    threshold, from (tid, n, hashes): the size of each set and the hashes of its members."""
+    dealt = sets.where("n > 0").select(
+        "tid", "n", "hashes", F.explode(F.array(*[_size_class(F.col("n"), threshold) + i for i in (0, 1)])).alias("dealt_as")
+    )
+    dealt = dealt.withColumn("parts", _parts(F.col("dealt_as"), threshold))
+    # A part without members agrees with another such part, so every part gets a neutral 0.
+    neutral = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+        lambda part: F.struct(part.alias("part"), F.lit(0).cast("long").alias("hash")),
     )
-    left = prefixes.select("shingle", F.col("tid").alias("a"), F.col("n").alias("n_a"))
-    right = prefixes.select("shingle", F.col("tid").alias("b"), F.col("n").alias("n_b"))
-    candidates = (
-        left.join(right, "shingle")
+    held = F.transform("hashes", lambda h: F.struct(F.pmod(h, F.col("parts")).alias("part"), h.alias("hash")))
+    members = dealt.select("tid", "n", "dealt_as", F.inline(F.concat(neutral, held)))
+    signatures = members.groupBy("tid", "n", "dealt_as", "part").agg(F.bit_xor("hash").alias("signature"))
+    left = signatures.withColumnsRenamed({"tid": "a", "n": "n_a"})
+    right = signatures.withColumnsRenamed({"tid": "b", "n": "n_b"})
+    larger = F.greatest("n_a", "n_b")
+    return (
+        left.join(right, ["dealt_as", "part", "signature"])
         .where(
             (F.col("a") < F.col("b"))
-            & (F.col("n_b") >= F.lit(threshold) * F.col("n_a"))
-            & (F.col("n_a") >= F.lit(threshold) * F.col("n_b"))
+            & (F.least("n_a", "n_b") >= F.lit(threshold - 1e-9) * larger)
+            & (_size_class(larger, threshold) == F.col("dealt_as"))
         )
         .select("a", "b", "n_a", "n_b")
         .distinct()
     )
-    # Exact overlap: the shingles of a that b also has.
-    pair_shingles = candidates.join(shingles.withColumnRenamed("tid", "a"), "a").join(
-        shingles.withColumnRenamed("tid", "b"), ["b", "shingle"], "left_semi"
-    )
-    common = pair_shingles.groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("_common"))
-    similarity = F.col("_common").cast("double") / (F.col("n_a") + F.col("n_b") - F.col("_common")).cast("double")
-    close = common.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
+
+
+def near_duplicate_pairs(texts: DataFrame, column: str, threshold: float = 0.9, size: int = 3) -> DataFrame:
+    """Unordered pairs of distinct texts (text_a < text_b) whose shingle
+    sets have Jaccard similarity >= ``threshold``, with the similarity.
+
+    Texts get dense integer ids (in text order) first, so that signatures and
+    candidates travel without the texts.
+    """
+    distinct = texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct()
+    ids = rank_rows(distinct, [F.col("text").asc()], rank_col="tid")
+    hashes = F.transform(shingle_set(F.col("text"), size), lambda shingle: F.xxhash64(shingle))
+    sets = ids.select("tid", hashes.alias("hashes")).select("tid", F.size("hashes").alias("n"), "hashes").checkpoint()
+    candidates = candidate_pairs(sets, threshold).checkpoint()
     text_a = ids.select(F.col("tid").alias("a"), F.col("text").alias("text_a"))
     text_b = ids.select(F.col("tid").alias("b"), F.col("text").alias("text_b"))
-    return close.join(text_a, "a").join(text_b, "b").select("text_a", "text_b", "similarity")
+    common = F.size(F.array_intersect(shingle_set(F.col("text_a"), size), shingle_set(F.col("text_b"), size)))
+    compared = candidates.join(text_a, "a").join(text_b, "b").withColumn("_common", common)
+    similarity = F.col("_common").cast("double") / (F.col("n_a") + F.col("n_b") - F.col("_common")).cast("double")
+    return compared.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
 
 
 def near_duplicate_reviews(facts: DataFrame, min_length: int = 200, threshold: float = 0.9) -> DataFrame:

@@ -1,11 +1,13 @@
 """Near-duplicate reviews against an all-pairs comparison in Python."""
 
 import itertools
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketry.operators.similarity import near_duplicate_pairs
+from basketry.operators.similarity import candidate_pairs, near_duplicate_pairs, shingle_set
 from basketry.plans import facts
 from basketry.sources.tables import purchase_facts
 
@@ -45,3 +47,15 @@ def test_prefix_filter_finds_every_close_pair(spark):
         got = {(r.text_a, r.text_b): r.similarity for r in near_duplicate_pairs(df, "t", threshold).collect()}
         want = _brute(texts, threshold)
         assert set(got) == set(want)
+
+
+def test_texts_of_few_words_hardly_meet(spark):
+    # Made-up reviews over twelve words, so that all share many shingles, and one edited copy.
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choice("abcdefghijkl") for _ in range(200)) for _ in range(150)]
+    texts.append(texts[0] + " z")
+    hashes = F.transform(shingle_set(F.col("text")), lambda shingle: F.xxhash64(shingle))
+    rows = spark.createDataFrame(list(enumerate(texts)), "tid long, text string").select("tid", hashes.alias("hashes"))
+    found = candidate_pairs(rows.withColumn("n", F.size("hashes")), 0.9).collect()
+    assert (0, 150) in {(r.a, r.b) for r in found}
+    assert len(found) < 50
