@@ -84,6 +84,25 @@ def test_recommender_recovers_held_out_preferences(spark):
     assert hits >= 36
 
 
+def test_one_customer_who_rated_all_does_not_lengthen_every_list(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALSModel
+
+    # Made-up ratings: forty customers with two products each, and one with all but one.
+    rows = [(c, (c + i) % 40, 1.0 + (c + i) % 5) for c in range(40) for i in range(2)] + [(99, p, 3.0) for p in range(39)]
+    asked = []
+    whole = ALSModel.recommendForAllUsers
+    monkeypatch.setattr(ALSModel, "recommendForAllUsers", lambda self, k: asked.append(k) or whole(self, k))
+    table = spark.createDataFrame(rows, "customer_id long, product_id long, rating double")
+    found = models.recommend_products(table, top_n=3, max_iter=2).collect()
+    assert asked == [3 + models.FEW_RATED]
+    had = {(c, p) for c, p, _ in rows}
+    assert not had & {(r.customer_id, r.product_id) for r in found}
+    ranks = {}
+    for r in found:
+        ranks.setdefault(r.customer_id, []).append(r.rank)
+    assert {c: sorted(k) for c, k in ranks.items()} == {**{c: [1, 2, 3] for c in range(40)}, 99: [1]}
+
+
 def test_review_classifier_held_out_accuracy(spark):
     import random
 
