@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from basketry.functions.categories import category_case_sql
 from basketry.operators import merge, reports
 from basketry.schemas import FACT_SCHEMA, LINE_SCHEMA, SALES_PER_PRODUCT_SCHEMA, ddl
-from basketry.session import new_work_dir
+from basketry.session import new_work_dir, tasks_for
 from basketry.sources import warehouse
 from basketry.sources.partitions import replace_days
 from basketry.sources.tables import purchase_facts, purchase_lines
@@ -181,10 +181,11 @@ def withdraw_landed_day(spark: SparkSession, folder: str, day: dt.date | None =
         day = lines.where(F.col("run_date") < F.lit(latest_run_date(lines))).agg(F.max("run_date")).first()[0]
     if day is None or lines.where(F.col("run_date") == F.lit(day)).isEmpty():
         raise FileNotFoundError(f"no landed lines for run_date {day}")
-    db = open_warehouse(spark, merge.merge_upsert(stored, merge.latest_loads(lines)))
-    name = f"{db}.{FACTS}"
-    warehouse.replace_table(spark, merge.withdraw_day(spark.table(name), lines, stored, day), name)
-    rebuild_reports(spark, db)
+    with tasks_for(spark, lines.count() + stored.count()):
+        db = open_warehouse(spark, merge.merge_upsert(stored, merge.latest_loads(lines)))
+        name = f"{db}.{FACTS}"
+        warehouse.replace_table(spark, merge.withdraw_day(spark.table(name), lines, stored, day), name)
+        rebuild_reports(spark, db)
     return spark.table(name)
 
 

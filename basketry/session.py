@@ -9,6 +9,8 @@ read from the session; callers on a cluster must configure it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     be cleared first.
     """
     return f"{checkpoint_root(spark)}/basketry/{label}-{uuid.uuid4().hex[:12]}"
+
+
+#: Rows that one task of a shuffle is to hold at most, on average.
+ROWS_OF_A_TASK = 500_000
+
+
+@contextmanager
+def tasks_for(spark: SparkSession, rows: int, rows_of_a_task: int = ROWS_OF_A_TASK) -> Iterator[None]:
+    """Within the block, shuffles have at least as many partitions as ``rows`` need, so that
+    tasks need no more memory when tables grow.  Afterwards the setting is as before."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(before), -(-rows // rows_of_a_task))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

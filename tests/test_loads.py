@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import loads
+from basketry.session import tasks_for
 from basketry.sources import warehouse
 from basketry.sources.tables import purchase_facts, purchase_lines
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -110,3 +111,14 @@ def test_quarantine_holds_the_rejected_lines(spark, odd_dir):
     assert reasons <= {"null_customer_id", "invalid_purchase_date"}
     summary = loads.merge_change_summary(spark, odd_dir).first()
     assert stored.where(F.col("run_date") == F.lit(day)).count() == summary.quarantined
+
+
+def test_tasks_grow_with_the_rows(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with tasks_for(spark, 1_000_001, rows_of_a_task=10_000):
+        assert spark.range(10).repartition("id").count() == 10
+        assert spark.conf.get(name) == "101"
+    with tasks_for(spark, 5):
+        assert spark.conf.get(name) == before
+    assert spark.conf.get(name) == before
