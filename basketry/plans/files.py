@@ -27,11 +27,13 @@ def export_csv_single_file(spark: SparkSession, folder: str) -> DataFrame:
     replaces the folder) and read it back with the fact table's types.
 
     One file means one writer task: the scan stays parallel and only the
-    final write is serial (``repartition(1)``, not ``coalesce(1)``).
+    final write is serial (``repartition(1)``, not ``coalesce(1)``).  Several
+    tasks read the file back, unless a text holds a line break.
     """
+    facts = purchase_facts(spark, folder)
     path = new_work_dir(spark, "facts-csv")
-    csv_files.csv_sink_overwrite(purchase_facts(spark, folder), path, num_files=1)
-    return csv_files.csv_scan(spark, path, FACT_SCHEMA)
+    csv_files.csv_sink_overwrite(facts, path, num_files=1)
+    return csv_files.csv_scan(spark, path, FACT_SCHEMA, line_breaks=csv_files.has_line_breaks(facts))
 
 
 EXPORT_CSV_SINGLE_FILE_SQL = "SELECT * FROM purchase_facts"

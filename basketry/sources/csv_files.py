@@ -50,9 +50,20 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a fixed schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read headed CSV with a fixed schema.
+
+    One task reads a whole file, since a value may hold line breaks.  When none does,
+    ``line_breaks=False`` lets several tasks share a large file.
+    """
+    return spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
+
+
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text value holds a line break."""
+    texts = [F.col(f"`{name}`") for name, kind in df.dtypes if kind == "string"]
+    found = [F.coalesce(F.bool_or(text.contains("\n") | text.contains("\r")), F.lit(False)) for text in texts]
+    return any(df.select(*found).first()) if found else False
 
 
 def csv_glob_scan(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:

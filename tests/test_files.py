@@ -8,7 +8,7 @@ from decimal import Decimal, InvalidOperation
 import pytest
 
 from basketry.plans import files
-from basketry.schemas import RAW_COLUMNS
+from basketry.schemas import FACT_SCHEMA, RAW_COLUMNS
 from basketry.session import new_work_dir
 from basketry.sources import csv_files
 from basketry.sources.tables import csv_lines
@@ -47,6 +47,25 @@ def test_single_file_sink_writes_one_file_and_replaces(spark):
     assert sorted(back.collect(), key=lambda r: r.id) == [(2, None), (3, "")]
 
 
+@pytest.mark.parametrize("review", ['good, "really" ', "good\nbut late", "good\rbut late"])
+def test_single_file_is_read_by_several_tasks_unless_a_text_breaks_lines(spark, tmp_path, review):
+    # Made-up purchases for the test.
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    price = Decimal("2.50")
+    rows = [(i, 1, dt.date(2024, 1, 1), 1, price, price, None, text, "toys", at) for i in range(500) for text in (review, "", None)]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA)
+    facts.write.parquet(f"{tmp_path}/purchase_facts.parquet")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        back = files.export_csv_single_file(spark, str(tmp_path))
+        assert len(back.inputFiles()) == 1
+        assert (back.rdd.getNumPartitions() > 1) == ("\n" not in review and "\r" not in review)
+        assert back.exceptAll(facts).isEmpty() and facts.exceptAll(back).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_relanding_a_day_spares_other_days(spark):
     schema = "run_date date, " + ", ".join(
         f"{c} {t}" for c, t in zip(RAW_COLUMNS, ["long", "long", "string", "long"] + ["decimal(38,2)"] * 3 + ["string"])
