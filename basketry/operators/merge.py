withdraw_landed_day: find a day's customers from dates, not whole lines

Symptom: Tasks that took a landing day back ran out of memory for sorting and wrote to disk.
Evidence: To find whose latest load was that day, every landed line was sorted with all its values, though only a date was needed. All lines and several copies of the fact table were then sorted for joins, and the same lines were read through a shuffle again for each part of the result.
Fix: The latest and the next latest landing day of each customer come from an aggregate of dates, which needs no sort. Tasks look up its short rows, so landed lines are no longer sorted, and only lines of the day that is restored are compared. The fact table is read once instead of twice.
Effect: at 1 GB of input CPU 1505 -> 1142 s, shuffle 7.04 -> 5.50 GB, spill 0.03 -> 0.00 GB, read 3.92 -> 2.95 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 1253 -> 705 MB; at 6 GB of input CPU 6660 -> 4900 s, shuffle 44.11 -> 34.22 GB, spill 38.14 -> 24.36 GB, read 23.76 -> 17.82 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 1720 -> 1678 MB; with hot keys, at 1 GB of input CPU 1512 -> 1120 s, shuffle 7.04 -> 5.50 GB, spill 0.03 -> 0.00 GB, read 3.92 -> 2.95 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 1253 -> 705 MB.

@@ -263,11 +263,15 @@ def withdraw_day(facts: DataFrame, lines: DataFrame, first_facts: DataFrame, day
     them.  Only customers whose latest load was that of ``day`` change.  They get back
     the row of their latest other load, or the rows they had before all loads.
     """
-    latest = latest_loads(lines).where(F.col("run_date") == F.lit(day)).select("customer_id")
-    earlier = latest_loads(lines.where(F.col("run_date") != F.lit(day)).join(latest, "customer_id", "left_semi"))
-    kept = facts.join(latest, "customer_id", "left_anti")
+    accepted, _ = split_load_rows(lines)
+    other_day = F.when(F.col("run_date") != F.lit(day), F.col("run_date"))
+    days = accepted.groupBy("customer_id").agg(F.max("run_date").alias("latest"), F.max(other_day).alias("run_date"))
+    # One short row per customer of the day.  Tasks look these up, so that the long rows on
+    # the other side of a join need no sorting.
+    changed = days.where(F.col("latest") == F.lit(day)).drop("latest").hint("shuffle_hash")
+    earlier = latest_loads(lines.join(changed, ["customer_id", "run_date"], "left_semi"))
+    lost = changed.where(F.col("run_date").isNull()).select("customer_id").hint("shuffle_hash")
     # Rows that a customer has several times stay as many.
-    restored = merge_upsert(facts.join(earlier.select("customer_id"), "customer_id", "left_semi"), earlier)
-    lost = latest.join(earlier.select("customer_id"), "customer_id", "left_anti")
+    restored = merge_upsert(facts.join(lost, "customer_id", "left_anti"), earlier)
     first = first_facts.join(lost, "customer_id", "left_semi")
-    return kept.select(*FACT_COLUMNS).unionByName(restored).unionByName(first.select(*FACT_COLUMNS))
+    return restored.unionByName(first.select(*FACT_COLUMNS))

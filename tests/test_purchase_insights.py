@@ -67,6 +67,27 @@ def test_withdrawing_equals_never_loading(spark):
     assert rows_of_spark(merge.withdraw_day(once, landed, stored, D2)) == rows_of_spark(without)
 
 
+def test_withdrawing_sorts_only_for_the_merge(spark):
+    rows = [
+        line(D2, 1), line(None, 1, product=2),  # a line without a landing day brings nothing back
+        line(D1, 2, product=5), line(D1, 2, product=5), line(D2, 2), line(D2, 2),  # lines come twice
+        line(D2, None), line(D1, 3),
+    ]
+    at = dt.datetime(2024, 2, 1)
+    stored = spark.createDataFrame([(c, 1, None, 1, None, None, None, None, "made up", at) for c in (1, 2, 3, None)], FACT_SCHEMA)
+    with_broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Small test tables are joined like large ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = merge.withdraw_day(stored, lines(spark, rows), stored.where("customer_id is null"), D2)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        found = sorted(((r.customer_id, r.product_id) for r in left.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_broadcasts)
+    assert plan.count("SortMergeJoin") == 1, plan
+    assert found == [(2, 5), (3, 1), (None, 1)]
+
+
 def test_a_day_without_lines_cannot_be_withdrawn(spark, small_dir):
     with pytest.raises(FileNotFoundError):
         loads.withdraw_landed_day(spark, small_dir, dt.date(1999, 1, 1))
