@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import NEGATIVE_WORD, POSITIVE_WORD, mentions
@@ -283,11 +283,33 @@ def category_affinity_pairs(purchases: DataFrame) -> DataFrame:
     return joined.select("category_a", "category_b", "both_buyers", jaccard.alias("jaccard"))
 
 
+def _quintile(customers: DataFrame, measure: str, total: Column) -> Column:
+    """Which fifth of the ``total`` customers, by ``measure`` and then customer id, a
+    customer is in: 1 (lowest) to 5.
+
+    Only these two columns are ranked.  The first customer of each fifth then tells for
+    any other where they stand, so the scores need no join.
+    """
+    order = [F.col(measure).asc(), F.col("customer_id").asc()]
+    ranked = rank_rows(customers.select(measure, "customer_id"), order, rank_col="_rank", ties=False)
+    rank = F.col("_rank")
+    opens = (rank > 1) & (ntile_of_rank(rank, total, 5) > ntile_of_rank(rank - 1, total, 5))
+    fifth = F.lit(1)
+    for first in ranked.where(opens).collect():
+        value = F.lit(first[measure])
+        reached = (F.col(measure) > value) | (
+            (F.col(measure) == value) & (F.col("customer_id") >= F.lit(first["customer_id"]))
+        )
+        fifth += reached.cast("int")
+    return fifth
+
+
 def rfm_segments(purchases: DataFrame) -> DataFrame:
     """Recency, frequency and spend per customer, each scored 1-5 in
     quintiles (5 best).  Ranks are computed with ``rank_rows`` so no step
     gathers all customers into one task."""
-    per_customer = (
+    # One row per customer, read by three rankings: materialise it once.
+    customers = (
         purchases.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -295,27 +317,18 @@ def rfm_segments(purchases: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("frequency"),
             F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(38,2)").alias("monetary"),
         )
+        .checkpoint(eager=True)
     )
-    as_of = per_customer.agg(F.max("last_day")).scalar()
-    # One row per customer, reused by three rankings: materialise it once.
-    measured = per_customer.select(
+    as_of = customers.agg(F.max("last_day")).scalar()
+    total = F.lit(customers.count())
+    return customers.select(
         "customer_id",
         F.datediff(as_of, F.col("last_day")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-    ).checkpoint(eager=True)
-    ranked = rank_rows(measured, [F.col("recency_days").desc(), F.col("customer_id").asc()], rank_col="_r")
-    ranked = rank_rows(ranked, [F.col("frequency").asc(), F.col("customer_id").asc()], rank_col="_f")
-    ranked = rank_rows(ranked, [F.col("monetary").asc(), F.col("customer_id").asc()], rank_col="_m")
-    total = ranked.agg(F.count(F.lit(1))).scalar()
-    return ranked.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        ntile_of_rank(F.col("_r"), total, 5).alias("r_score"),
-        ntile_of_rank(F.col("_f"), total, 5).alias("f_score"),
-        ntile_of_rank(F.col("_m"), total, 5).alias("m_score"),
+        _quintile(customers, "last_day", total).alias("r_score"),
+        _quintile(customers, "frequency", total).alias("f_score"),
+        _quintile(customers, "monetary", total).alias("m_score"),
     )
 
 

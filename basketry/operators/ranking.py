@@ -31,19 +31,24 @@ def rank_rows(
     num_partitions: int | None = None,
     rank_col: str = "row_rank",
     seed: int = 17,
+    ties: bool = True,
 ) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row within its group
     (all rows when ``groups`` is empty) in ``order``, like ``row_number()``.
     Group columns must not be NULL.
 
     ``order`` are sort expressions (``F.col(x).asc()`` …); rows that tie on
-    every sort expression get distinct but arbitrary positions.  The
-    output is checkpointed to the session's checkpoint folder.
+    every sort expression get distinct but arbitrary positions.  With
+    ``ties=False`` no two rows may tie; they then move without a random
+    tiebreak.  The output is checkpointed to the session's checkpoint folder.
     """
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_tiebreak", F.rand(seed))
-    sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order) + [F.col("_tiebreak").asc()]
+    sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    keyed = df
+    if ties:
+        keyed = df.withColumn("_tiebreak", F.rand(seed))
+        sort_keys.append(F.col("_tiebreak").asc())
     ranged = (
         keyed.repartitionByRange(n_parts, *sort_keys)
         .sortWithinPartitions(*sort_keys)

@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import analytics
 from basketry.operators.approx import approx_frequent_values
 from basketry.operators.merge import winning_rows
 from basketry.operators.ranking import ntile_of_rank, rank_rows
@@ -60,3 +62,27 @@ def test_hot_customer_keeps_its_latest_line(spark):
     assert got[9999999999].product_id == 1 + 399 % 10
     assert got[42].purchase_date is None and got[42].review == "x"
     assert rejected.count() == 0
+
+
+@pytest.mark.parametrize("customers", [0, 1, 3, 12])
+def test_quintiles_rank_a_measure_and_the_customer_only(spark, monkeypatch, customers):
+    # Made-up purchases: many customers tie, one purchase has no customer and some no price.
+    day = dt.date(2024, 1, 1)
+    rows = [(None, day, Decimal("9.00"))] + [
+        (c, day + dt.timedelta(days=c % 3), None if c % 4 == 0 else Decimal(c // 3))
+        for c in range(customers)
+        for _ in range(1 + c % 2)
+    ]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, purchase_day date, total_price decimal(38,2)")
+    ranked = []
+    monkeypatch.setattr(
+        analytics, "rank_rows", lambda df, *args, **kw: ranked.append(df.columns) or rank_rows(df, *args, **kw)
+    )
+    got = analytics.rfm_segments(purchases).collect()
+    assert len(got) == customers
+    for measure, score, sign in (("recency_days", "r_score", -1), ("frequency", "f_score", 1), ("monetary", "m_score", 1)):
+        order = sorted(got, key=lambda r: (sign * r[measure], r.customer_id))
+        large, rest = customers // 5 + 1, customers % 5
+        sizes = [large] * rest + [large - 1] * (5 - rest)
+        assert [r[score] for r in order] == [k + 1 for k, n in enumerate(sizes) for _ in range(n)]
+    assert ranked == [["last_day", "customer_id"], ["frequency", "customer_id"], ["monetary", "customer_id"]]
